@@ -1,0 +1,26 @@
+"""Joins whose broadcast side is checked for size first."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be shipped to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+# Row counts already measured, by the plan's semantic hash.
+_measured: dict[int, int] = {}
+
+
+def row_count_upto(df: DataFrame, limit: int) -> int:
+    """``min(count, limit + 1)``, measured once per distinct plan."""
+    key = df.semanticHash()
+    if key not in _measured:
+        _measured[key] = df.limit(limit + 1).count()
+    return _measured[key]
+
+
+def small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``
+    unchanged so that the planner shuffles both sides instead."""
+    return F.broadcast(df) if row_count_upto(df, max_rows) <= max_rows else df
