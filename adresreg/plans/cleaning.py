@@ -140,6 +140,23 @@ def record_stats(store: Store, file_id: int) -> DataFrame:
     return store.read_log("bag_stats", STATS_SCHEMA).filter(F.col("file_id") == file_id)
 
 
+def record_stats_for(store: Store, file_ids: DataFrame) -> DataFrame:
+    """Statistics of every gid table for many deliveries in one pass: running
+    counts and largest gid per delivery, then only absent pairs inserted."""
+    parts = []
+    for name in STATS_TABLES:
+        table = store.table(name)
+        if name == TOWN_LINK_TABLE:
+            whole = table.agg(F.count(F.lit(1)).alias("row_count"), F.max("gid").alias("max_gid"))
+            parts.append(_whole_stats(file_ids, whole, name))
+        else:
+            per_file = table.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"), F.max("gid").alias("m"))
+            parts.append(_running_stats(file_ids, per_file, None, name))
+    stored = store.read_log("bag_stats", STATS_SCHEMA)
+    store.append_log("bag_stats", C.new_stats_only(stored, C.union_all(parts)).coalesce(1))
+    return stats_view(store).join(file_ids, "file_id", "left_semi")
+
+
 def stats_view(store: Store) -> DataFrame:
     """Statistics with ``dup_count`` derived from the archive: the archived
     rows of a cleaned (delivery, table), NULL where cleaning never ran."""
@@ -243,47 +260,60 @@ def _split_fields(ddl: str) -> list[str]:
     return out
 
 
-def replay_all(store: Store, after: int = 0) -> DataFrame:
-    """Replay every processed delivery above ``after`` in ascending order,
+def replay_all(store: Store, after: int = 0, until: int | None = None) -> DataFrame:
+    """Replay every processed delivery in (after, until] in ascending order,
     computed in one pass: statistics before each delivery's cleaning, the
     archive under the removing delivery, and the cleaned tables.
 
-    Every write is guarded so that a restart adds nothing twice; the
-    ``replayed`` log records the last delivery whose results are complete.
+    The tables are read as they were before this replay, so a restart
+    after a failure recomputes the same result; statistics are written
+    first and only for absent pairs, archive rows only for new gids, and
+    the ``replayed`` log records the last delivery once all is written.
     """
     spark = store.spark
+    tag = f"replay after {after}"
     ledger = store.table("delivery_file")
-    replay = (ledger.filter(F.col("file_status").isin(*PROCESSED_STATUSES) & (F.col("file_id") > after))
-              .select("file_id"))
+    cond = F.col("file_status").isin(*PROCESSED_STATUSES) & (F.col("file_id") > after)
+    if until is not None:
+        cond = cond & (F.col("file_id") <= until)
+    replay = ledger.filter(cond).select("file_id")
+    replay_ledger = ledger.filter(~F.col("file_status").isin(*PROCESSED_STATUSES) | cond
+                                  | (F.col("file_id") <= after))
     last = replay.agg(F.max("file_id").alias("m")).collect()[0].m
-    stored = store.read_log("bag_stats", STATS_SCHEMA)
-    archive = store.read_log("bag_duplicate", ARCHIVE_SCHEMA)
-    stat_parts, cleaned_parts = [], []
+    if last is None:
+        return stats_view(store).limit(0)
+    stat_parts, removals = [], {}
     for name in STATS_TABLES:
-        table = store.table(name)
+        table = store.table_before(name, tag)
         if name == TOWN_LINK_TABLE:
             whole = table.agg(F.count(F.lit(1)).alias("row_count"), F.max("gid").alias("max_gid"))
             stat_parts.append(_whole_stats(replay, whole, name))
             continue
+        table = table.filter(F.col("file_id") <= F.lit(last))
         per_file = table.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"), F.max("gid").alias("m"))
         if name not in KEYED_TABLES:
             stat_parts.append(_running_stats(replay, per_file, None, name))
             continue
-        removal = C.removal_deliveries(table, ledger, after).filter(F.col("removed_at").isNotNull())
-        removal = store.publish(f"_removal_{name}", removal, note=f"replay after {after}")
+        removal = C.removal_deliveries(table, replay_ledger, after).filter(F.col("removed_at").isNotNull())
+        removal = store.publish(f"_removal_{name}", removal, note=tag)
+        removals[name] = removal
         removed_per = removal.groupBy("removed_at").agg(F.count(F.lit(1)).alias("r"))
         stat_parts.append(_running_stats(replay, per_file, removed_per, name))
-        gone = table.join(removal, "gid")
-        rows = C.archive_rows(gone, name, columns_of(name), F.col("removed_at"))
-        rows = rows.join(archive.filter(F.col("table_name") == name).select("gid"), "gid", "left_anti")
-        store.append_log("bag_duplicate", rows)
-        store.publish(name, table.join(removal.select("gid"), "gid", "left_anti"), note=f"replay after {after}")
-        cleaned_parts.append(replay.select("file_id", F.lit(name).alias("table_name")))
-    fresh = C.union_all(stat_parts)
-    store.append_log("bag_stats", C.new_stats_only(stored, fresh).coalesce(1))
-    store.append_log("cleaned", C.union_all(cleaned_parts).coalesce(1))
-    if last is not None:
-        store.append_log("replayed", spark.createDataFrame([(int(last),)], "file_id INT"))
+    stored = store.read_log("bag_stats", STATS_SCHEMA)
+    store.append_log("bag_stats", C.new_stats_only(stored, C.union_all(stat_parts)).coalesce(1))
+    archive = store.read_log("bag_duplicate", ARCHIVE_SCHEMA)
+    parts = []
+    for name, removal in removals.items():
+        gone = store.table_before(name, tag).join(removal, "gid")
+        parts.append(C.archive_rows(gone, name, columns_of(name), F.col("removed_at")))
+    fresh = C.union_all(parts).join(archive.select("table_name", "gid"), ["table_name", "gid"], "left_anti")
+    store.append_log("bag_duplicate", fresh.select(*ARCHIVE_COLUMNS))
+    for name, removal in removals.items():
+        kept = store.table_before(name, tag).join(removal.select("gid"), "gid", "left_anti")
+        store.publish(name, kept, note=tag)
+    store.append_log("cleaned", C.union_all([replay.select("file_id", F.lit(n).alias("table_name"))
+                                             for n in KEYED_TABLES]).coalesce(1))
+    store.append_log("replayed", spark.createDataFrame([(int(last),)], "file_id INT"))
     return stats_view(store).join(replay, "file_id", "left_semi")
 
 

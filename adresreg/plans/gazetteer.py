@@ -147,3 +147,18 @@ def town_adjacency_parts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     nodes = members.select("gemeentecode", "identificatie").distinct()
     pairs = B.shared_borders(members, ["gemeentecode"], "identificatie")
     return B.connected_parts(nodes, pairs, "gemeentecode", "identificatie")
+
+
+def object_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area and area-weighted centroid of every berth, pitch, building and town."""
+    from adresreg.operators.cleaning import union_all
+    from adresreg.plans.common import read
+
+    parts = []
+    for name in ("ligplaats", "standplaats", "pand", "woonplaats"):
+        t = read(spark, data_dir, name).select("gid", "identificatie", polygon_stats(F.col("geovlak")).alias("s"))
+        parts.append(t.select(F.lit(name).alias("table_name"), "gid", "identificatie", F.col("s.area").alias("area"),
+                              F.col("s.cx").alias("cx"), F.col("s.cy").alias("cy"),
+                              F.col("s.polygon_count").cast("int").alias("polygon_count"),
+                              F.col("s.ring_count").cast("int").alias("ring_count")))
+    return union_all(parts)

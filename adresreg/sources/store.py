@@ -66,6 +66,16 @@ class Store:
             raise KeyError(name)
         return self.base(name)
 
+    def table_before(self, name: str, note: str) -> DataFrame:
+        """The newest version of ``name`` not written with ``note``: the input
+        a job that tags its outputs with ``note`` started from."""
+        rows = [r for r in self.versions(name) if r.note != note]
+        if rows:
+            return self.spark.read.parquet(rows[-1].path)
+        if self.base is None:
+            raise KeyError(name)
+        return self.base(name)
+
     def has(self, name: str) -> bool:
         return self.latest(name) is not None
 
