@@ -160,7 +160,9 @@ def approx_distinct_addresses(spark: SparkSession, data_dir: str, as_of=DEFAULT_
                      "woonplaatsnaam")
     return rows.groupBy("gemeentenaam").agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"),
-        F.approx_count_distinct(F.xxhash64(ident), rsd).cast("double").alias("approx_addresses"))
+        # JSON text keeps NULL parts apart ({"a":null,"b":"x"} differs from {"a":"x","b":null}).
+        F.approx_count_distinct(F.to_json(ident, {"ignoreNullFields": "false"}), rsd).cast("double")
+        .alias("approx_addresses"))
 
 
 def _first_per_identity(listed: DataFrame) -> DataFrame:

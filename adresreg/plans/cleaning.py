@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adresreg.operators import cleaning as C
-from adresreg.plans.common import (ARCHIVE_SCHEMA, CLEANED_SCHEMA, STATS_SCHEMA, open_store, read)
+from adresreg.plans.common import ARCHIVE_SCHEMA, CLEANED_SCHEMA, STATS_SCHEMA, in_parallel, open_store, read
 from adresreg.sources.store import Store
 
 ARCHIVE_COLUMNS = [f.split()[0] for f in ARCHIVE_SCHEMA.split(", ")]
@@ -196,10 +196,13 @@ def clean_one_delivery(store: Store, file_id: int) -> DataFrame:
     archive = store.read_log("bag_duplicate", ARCHIVE_SCHEMA)
     touched = [r.table_name for r in archive.filter(F.col("file_id") == file_id)
                .select("table_name").distinct().collect()]  # at most seven names
-    for name in touched:
+
+    def publish_kept(name):
         gone = archive.filter(F.col("table_name") == name).select("gid")
         if tables[name].join(gone, "gid", "left_semi").limit(1).count():
             store.publish(name, tables[name].join(gone, "gid", "left_anti"), note=f"cleaned {file_id}")
+
+    in_parallel(publish_kept, touched)
     store.append_log("cleaned", store.spark.createDataFrame([(file_id, n) for n in KEYED_TABLES], CLEANED_SCHEMA)
                      .coalesce(1))
     return archive.filter(F.col("file_id") == file_id)
@@ -216,13 +219,14 @@ def full_clean(spark: SparkSession, data_dir: str, store: Store | str | None = N
     """Mark-0 pass over every keyed table; publishes the kept rows and
     returns each removed row with the row that supersedes it."""
     st = open_store(spark, data_dir, store, "full-clean")
-    parts = []
-    for name in KEYED_TABLES:
-        table = st.table(name)
-        kept, removed = C.full_clean(table)
-        st.publish(name, kept, note="full clean")
-        parts.append(removed.select(F.lit(name).alias("table_name"), "gid", "kept_gid", "identificatie"))
-    return C.union_all(parts)
+
+    def one(name):
+        removed = st.publish(f"_removed_{name}", C.superseded_rows(st.table(name), 0).select(
+            F.lit(name).alias("table_name"), "gid", "kept_gid", "identificatie"), note="full clean")
+        st.publish(name, st.table(name).join(removed.select("gid"), "gid", "left_anti"), note="full clean")
+        return removed
+
+    return C.union_all(in_parallel(one, KEYED_TABLES))
 
 
 def restore_archived_rows(spark: SparkSession, data_dir: str, file_id: int = 1003,
@@ -282,7 +286,11 @@ def replay_all(store: Store, after: int = 0, until: int | None = None) -> DataFr
     last = replay.agg(F.max("file_id").alias("m")).collect()[0].m
     if last is None:
         return stats_view(store).limit(0)
-    stat_parts, removals = [], {}
+    removals = dict(zip(KEYED_TABLES, in_parallel(lambda name: store.publish(
+        f"_removal_{name}", C.removal_deliveries(
+            store.table_before(name, tag).filter(F.col("file_id") <= F.lit(last)), replay_ledger, after)
+        .filter(F.col("removed_at").isNotNull()), note=tag), KEYED_TABLES)))
+    stat_parts = []
     for name in STATS_TABLES:
         table = store.table_before(name, tag)
         if name == TOWN_LINK_TABLE:
@@ -291,13 +299,8 @@ def replay_all(store: Store, after: int = 0, until: int | None = None) -> DataFr
             continue
         table = table.filter(F.col("file_id") <= F.lit(last))
         per_file = table.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"), F.max("gid").alias("m"))
-        if name not in KEYED_TABLES:
-            stat_parts.append(_running_stats(replay, per_file, None, name))
-            continue
-        removal = C.removal_deliveries(table, replay_ledger, after).filter(F.col("removed_at").isNotNull())
-        removal = store.publish(f"_removal_{name}", removal, note=tag)
-        removals[name] = removal
-        removed_per = removal.groupBy("removed_at").agg(F.count(F.lit(1)).alias("r"))
+        removed_per = (removals[name].groupBy("removed_at").agg(F.count(F.lit(1)).alias("r"))
+                       if name in removals else None)
         stat_parts.append(_running_stats(replay, per_file, removed_per, name))
     stored = store.read_log("bag_stats", STATS_SCHEMA)
     store.append_log("bag_stats", C.new_stats_only(stored, C.union_all(stat_parts)).coalesce(1))
@@ -308,9 +311,9 @@ def replay_all(store: Store, after: int = 0, until: int | None = None) -> DataFr
         parts.append(C.archive_rows(gone, name, columns_of(name), F.col("removed_at")))
     fresh = C.union_all(parts).join(archive.select("table_name", "gid"), ["table_name", "gid"], "left_anti")
     store.append_log("bag_duplicate", fresh.select(*ARCHIVE_COLUMNS))
-    for name, removal in removals.items():
-        kept = store.table_before(name, tag).join(removal.select("gid"), "gid", "left_anti")
-        store.publish(name, kept, note=tag)
+    in_parallel(lambda name: store.publish(
+        name, store.table_before(name, tag).join(removals[name].select("gid"), "gid", "left_anti"), note=tag),
+        list(removals))
     store.append_log("cleaned", C.union_all([replay.select("file_id", F.lit(n).alias("table_name"))
                                              for n in KEYED_TABLES]).coalesce(1))
     store.append_log("replayed", spark.createDataFrame([(int(last),)], "file_id INT"))

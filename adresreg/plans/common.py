@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adresreg.session import new_run_dir
@@ -32,3 +35,13 @@ def open_store(spark: SparkSession, data_dir: str, store: Store | str | None = N
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return TableFolder(spark, data_dir)(name)
+
+
+def in_parallel(fn: Callable, items: Iterable, workers: int = 4) -> list:
+    """``[fn(x) for x in items]`` with independent Spark jobs submitted from
+    several threads, so small jobs overlap instead of queueing."""
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
+        return list(pool.map(fn, items))

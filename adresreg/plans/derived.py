@@ -11,11 +11,12 @@ from adresreg.operators.ordering import number_rows_by
 from adresreg.sources.store import Store
 
 
-def numbered(rows: DataFrame, order: Sequence[str], refresh_no: int | None = None) -> DataFrame:
+def numbered(rows: DataFrame, order: Sequence[str], refresh_no: int | None = None,
+             materialize=None) -> DataFrame:
     """``rows`` with a dense gid in ``order`` and, when given, ``refresh_no``
     in front."""
     cols = rows.columns
-    out = number_rows_by(rows, order)
+    out = number_rows_by(rows, order, materialize=materialize)
     lead = [F.lit(refresh_no).cast("int").alias("refresh_no")] if refresh_no is not None else []
     return out.select(*lead, "gid", *cols)
 
@@ -24,4 +25,8 @@ def publish_numbered(store: Store, name: str, rows: DataFrame, order: Sequence[s
                      refresh_no: int) -> DataFrame:
     """Number ``rows``, stamp them and publish them as a new snapshot of
     ``name``; readers of the previous snapshot are not disturbed."""
-    return store.publish(name, numbered(rows, order, refresh_no), note=f"refresh {refresh_no}")
+    # The ordered rows are written once as a working version; numbering and
+    # the published snapshot both read that version.
+    ordered = numbered(rows, order, refresh_no,
+                       materialize=lambda df: store.publish(f"_ordered_{name}", df, note=f"refresh {refresh_no}"))
+    return store.publish(name, ordered, note=f"refresh {refresh_no}")

@@ -9,6 +9,10 @@ never published resolve to the given input tables.
 
 from __future__ import annotations
 
+import glob
+import json
+import os
+import threading
 import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
@@ -20,6 +24,13 @@ from pyspark.sql.types import StructType
 CATALOG_SCHEMA = "name STRING, version INT, path STRING, note STRING, written_at TIMESTAMP"
 
 
+class _Entry:
+    """A catalog record with attribute access."""
+
+    def __init__(self, values: dict):
+        self.__dict__.update(values)
+
+
 class Store:
     """Versioned tables under ``root``; ``base(name)`` gives version 0."""
 
@@ -28,21 +39,54 @@ class Store:
         self.root = root.rstrip("/")
         self.base = base
         self._entries: list | None = None  # catalog rows, read once per Store
+        self._lock = threading.RLock()  # jobs may publish from several threads
 
     # -- catalog -------------------------------------------------------
-    def _catalog(self) -> DataFrame | None:
+    # One small JSON record per version under ``_catalog``.  On a local
+    # folder the driver writes it directly (atomic rename); elsewhere a
+    # one-row Spark write does.
+    def _local_root(self) -> str | None:
+        if "://" not in self.root:
+            return self.root
+        if self.root.startswith("file://"):
+            return self.root[len("file://"):]
+        return None
+
+    def _read_entries(self) -> list[dict]:
+        local = self._local_root()
+        if local is not None:
+            out = []
+            for path in glob.glob(os.path.join(local, "_catalog", "*.json")):
+                with open(path) as fh:
+                    out.append(json.load(fh))
+            return out
         try:
-            return self.spark.read.schema(CATALOG_SCHEMA).parquet(f"{self.root}/_catalog")
+            df = self.spark.read.schema(CATALOG_SCHEMA).option("recursiveFileLookup", "true").json(
+                f"{self.root}/_catalog")
+            return [r.asDict() for r in df.collect()]
         except Exception as exc:  # no version written yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
+                return []
             raise
 
+    def _write_entry(self, entry: dict) -> None:
+        key = f"{entry['name'].replace(':', '_').replace('/', '_')}__{entry['version']:06d}"
+        local = self._local_root()
+        if local is not None:
+            folder = os.path.join(local, "_catalog")
+            os.makedirs(folder, exist_ok=True)
+            tmp = os.path.join(folder, f".{key}.tmp")
+            with open(tmp, "w") as fh:
+                json.dump(entry, fh)
+            os.replace(tmp, os.path.join(folder, f"{key}.json"))
+            return
+        row = dict(entry, written_at=datetime.fromisoformat(entry["written_at"]))
+        self.spark.createDataFrame([row], CATALOG_SCHEMA).coalesce(1).write.mode("errorifexists").json(
+            f"{self.root}/_catalog/{key}")
+
     def _all_entries(self) -> list:
-        # The catalog holds one small row per written version.
         if self._entries is None:
-            cat = self._catalog()
-            self._entries = [] if cat is None else cat.collect()
+            self._entries = [_Entry(e) for e in self._read_entries()]
         return self._entries
 
     def refresh(self) -> None:
@@ -82,34 +126,39 @@ class Store:
     def publish(self, name: str, df: DataFrame, note: str = "",
                 partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return it as read back."""
-        row = self.latest(name)
-        version = 1 if row is None else row.version + 1
-        path = f"{self.root}/tables/{name}/v{version:05d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        values = (name, version, path, note, datetime.now(timezone.utc))
-        entry = self.spark.createDataFrame([values], CATALOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_catalog")
-        self._all_entries().append(entry.collect()[0])
+        self._record(name, path, note)
         return self.spark.read.parquet(path)
 
+    def _record(self, name: str, path: str, note: str) -> None:
+        """Append the catalog row that makes ``path`` the newest version."""
+        with self._lock:
+            row = self.latest(name)
+            version = 1 if row is None else row.version + 1
+            entry = {"name": name, "version": version, "path": path, "note": note,
+                     "written_at": datetime.now(timezone.utc).isoformat()}
+            self._write_entry(entry)
+            self._all_entries().append(_Entry(entry))
+
     # -- logs ----------------------------------------------------------
     def log_path(self, name: str) -> str:
         return f"{self.root}/logs/{name}"
 
     def read_log(self, name: str, schema: str | StructType) -> DataFrame:
         """Rows appended to log ``name``; empty with ``schema`` when none."""
-        try:
-            return self.spark.read.schema(schema).parquet(self.log_path(name))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
+        if self.latest(f"log:{name}") is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.log_path(name))
 
     def append_log(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.log_path(name))
+        with self._lock:
+            if self.latest(f"log:{name}") is None:
+                self._record(f"log:{name}", self.log_path(name), "log")

@@ -24,8 +24,9 @@ LANDED_SCHEMA = "name STRING, batch_id BIGINT"
 
 
 def land_stream(spark: SparkSession, name: str, source: str, store: Store, checkpoint: str,
-                files_per_batch: int = 2) -> None:
-    """Land the rows of table ``name`` arriving under ``source``."""
+                files_per_batch: int = 2):
+    """Start landing the rows of table ``name`` arriving under ``source``;
+    returns the running query."""
     schema = SCHEMAS[name]
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -38,10 +39,9 @@ def land_stream(spark: SparkSession, name: str, source: str, store: Store, check
         store.append_log(f"landing_{name}", fresh, partition_by=["file_id"])
         store.append_log("_landed_batches", spark.createDataFrame([(name, int(batch_id))], LANDED_SCHEMA))
 
-    query = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-             .writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+            .writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
 def process_ready(store: Store) -> DataFrame:
@@ -70,7 +70,12 @@ def process_ready(store: Store) -> DataFrame:
 
 def ingest_deliveries(spark: SparkSession, sources: Mapping[str, str], store: Store, checkpoint_root: str,
                       files_per_batch: int = 2) -> DataFrame:
-    """Land each register table's stream, then process the ready deliveries."""
-    for name, source in sources.items():
-        land_stream(spark, name, source, store, f"{checkpoint_root}/{name}", files_per_batch)
+    """Land each register table's stream (all running at once), then process
+    the ready deliveries."""
+    running = [land_stream(spark, name, source, store, f"{checkpoint_root}/{name}", files_per_batch)
+               for name, source in sources.items()]
+    for query in running:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise RuntimeError(f"landing stream failed: {query.exception()}")
     return process_ready(store)
