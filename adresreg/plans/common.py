@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import InheritableThread
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,5 +44,23 @@ def in_parallel(fn: Callable, items: Iterable, workers: int = 4) -> list:
     items = list(items)
     if len(items) <= 1:
         return [fn(x) for x in items]
-    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
-        return list(pool.map(fn, items))
+    results: list = [None] * len(items)
+    errors: list = []
+
+    def run(indexes):
+        for i in indexes:
+            try:
+                results[i] = fn(items[i])
+            except Exception as exc:  # re-raised in the caller's thread
+                errors.append(exc)
+
+    # InheritableThread carries the session's thread-local state to the JVM side.
+    threads = [InheritableThread(target=run, args=(list(range(k, len(items), workers)),))
+               for k in range(min(workers, len(items)))]
+    for t in threads:
+        t.start()
+    for t in threads:
+        t.join()
+    if errors:
+        raise errors[0]
+    return results

@@ -70,11 +70,10 @@ def process_ready(store: Store) -> DataFrame:
 
 def ingest_deliveries(spark: SparkSession, sources: Mapping[str, str], store: Store, checkpoint_root: str,
                       files_per_batch: int = 2) -> DataFrame:
-    """Land each register table's stream (all running at once), then process
+    """Land each register table's stream, one after the other, then process
     the ready deliveries."""
-    running = [land_stream(spark, name, source, store, f"{checkpoint_root}/{name}", files_per_batch)
-               for name, source in sources.items()]
-    for query in running:
+    for name, source in sources.items():
+        query = land_stream(spark, name, source, store, f"{checkpoint_root}/{name}", files_per_batch)
         query.awaitTermination()
         if query.exception() is not None:
             raise RuntimeError(f"landing stream failed: {query.exception()}")
