@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adresreg.operators import cleaning as C
+from adresreg.operators.joins import small
 from adresreg.plans.common import ARCHIVE_SCHEMA, CLEANED_SCHEMA, STATS_SCHEMA, in_parallel, open_store, read
 from adresreg.sources.store import Store
 
@@ -198,7 +199,7 @@ def clean_one_delivery(store: Store, file_id: int) -> DataFrame:
                .select("table_name").distinct().collect()]  # at most seven names
 
     def publish_kept(name):
-        gone = archive.filter(F.col("table_name") == name).select("gid")
+        gone = small(archive.filter(F.col("table_name") == name).select("gid"))
         if tables[name].join(gone, "gid", "left_semi").limit(1).count():
             store.publish(name, tables[name].join(gone, "gid", "left_anti"), note=f"cleaned {file_id}")
 
@@ -307,12 +308,13 @@ def replay_all(store: Store, after: int = 0, until: int | None = None) -> DataFr
     archive = store.read_log("bag_duplicate", ARCHIVE_SCHEMA)
     parts = []
     for name, removal in removals.items():
-        gone = store.table_before(name, tag).join(removal, "gid")
+        gone = store.table_before(name, tag).join(small(removal), "gid")
         parts.append(C.archive_rows(gone, name, columns_of(name), F.col("removed_at")))
     fresh = C.union_all(parts).join(archive.select("table_name", "gid"), ["table_name", "gid"], "left_anti")
     store.append_log("bag_duplicate", fresh.select(*ARCHIVE_COLUMNS))
     in_parallel(lambda name: store.publish(
-        name, store.table_before(name, tag).join(removals[name].select("gid"), "gid", "left_anti"), note=tag),
+        name, store.table_before(name, tag).join(small(removals[name].select("gid")), "gid", "left_anti"),
+        note=tag),
         list(removals))
     store.append_log("cleaned", C.union_all([replay.select("file_id", F.lit(n).alias("table_name"))
                                              for n in KEYED_TABLES]).coalesce(1))

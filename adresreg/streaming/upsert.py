@@ -22,7 +22,7 @@ def merge_latest(stored: DataFrame, batch: DataFrame, key: Sequence[str] = KEY)
     rows = stored.unionByName(batch).dropDuplicates(["gid"])
     keyed = rows.filter(key_not_null(key))
     latest = keyed.groupBy(*key).agg(F.max("gid").alias("_latest"))
-    kept = keyed.join(latest, list(key)).filter(F.col("gid") == F.col("_latest")).drop("_latest")
+    kept = keyed.join(latest, list(key)).filter(F.col("gid") == F.col("_latest")).select(*stored.columns)
     return kept.unionByName(rows.filter(~key_not_null(key)))
 
 
