@@ -12,7 +12,7 @@ from adresreg.sources.store import Store
 
 ARCHIVE_COLUMNS = [f.split()[0] for f in ARCHIVE_SCHEMA.split(", ")]
 from adresreg.sources.tables import columns_of
-from adresreg.spec import KEY, KEYED_TABLES, PROCESSED_STATUSES, REGISTER_TABLES, STATS_TABLES, TOWN_LINK_TABLE
+from adresreg.spec import KEY, KEYED_TABLES, PROCESSED_STATUSES, STATS_TABLES, TOWN_LINK_TABLE
 
 
 def _tables(source, names, file_id: int | None = None) -> dict[str, DataFrame]:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adresreg.functions.geometry import boundary_distance, covers_point, polygon_stats, vertex_bounds
-from adresreg.functions.temporal import is_current
 from adresreg.operators import addresses as A
 from adresreg.operators import current as CUR
 from adresreg.operators import spatial as S

@@ -18,7 +18,6 @@ from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CATALOG_SCHEMA = "name STRING, version INT, path STRING, note STRING, written_at TIMESTAMP"

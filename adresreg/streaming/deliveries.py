@@ -20,9 +20,6 @@ from adresreg.sources.store import Store
 from adresreg.sources.tables import SCHEMAS
 from adresreg.spec import PROCESSED_STATUSES
 
-LANDED_SCHEMA = "name STRING, batch_id BIGINT"
-
-
 def land_stream(spark: SparkSession, name: str, source: str, store: Store, checkpoint: str,
                 files_per_batch: int = 2):
     """Start landing the rows of table ``name`` arriving under ``source``;
@@ -30,14 +27,11 @@ def land_stream(spark: SparkSession, name: str, source: str, store: Store, check
     schema = SCHEMAS[name]
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        seen = store.read_log("_landed_batches", LANDED_SCHEMA).filter(
-            (F.col("name") == name) & (F.col("batch_id") == batch_id))
-        if seen.limit(1).count():
-            return
+        # Landing only gids not landed yet makes a re-run batch (after a
+        # restart) or a replayed file add nothing.
         landed = store.read_log(f"landing_{name}", schema)
         fresh = batch.dropDuplicates(["gid"]).join(landed.select("gid"), "gid", "left_anti")
         store.append_log(f"landing_{name}", fresh, partition_by=["file_id"])
-        store.append_log("_landed_batches", spark.createDataFrame([(name, int(batch_id))], LANDED_SCHEMA))
 
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
             .writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)

@@ -9,14 +9,12 @@ result depends only on which events arrived, not on when.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adresreg.operators import ledger as L
 from adresreg.sources.store import Store
 from adresreg.sources.tables import SCHEMAS
 
 EVENT_SCHEMA = SCHEMAS["ledger_event"]
-BATCHES_SCHEMA = "batch_id BIGINT"
 
 
 def derive_ledger(base: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -35,15 +33,13 @@ def ledger_event_stream(spark: SparkSession, source: str, store: Store, checkpoi
     base = store.table("delivery_file")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if store.read_log("_event_batches", BATCHES_SCHEMA).filter(F.col("batch_id") == batch_id).limit(1).count():
-            return
+        # Events are added by event_id, so a batch run again adds nothing.
         log = store.read_log("events", EVENT_SCHEMA)
         fresh = L.once(batch).join(log.select("event_id"), "event_id", "left_anti")
         store.append_log("events", fresh)
         ledger, audit = derive_ledger(base, store.read_log("events", EVENT_SCHEMA))
         store.publish("ledger", ledger, note=f"events batch {batch_id}")
         store.publish("file_track", audit, note=f"events batch {batch_id}")
-        store.append_log("_event_batches", spark.createDataFrame([(int(batch_id),)], BATCHES_SCHEMA))
 
     query = (spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
              .writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

@@ -13,9 +13,6 @@ from adresreg.sources.store import Store
 from adresreg.sources.tables import SCHEMAS
 from adresreg.spec import KEY
 
-BATCHES_SCHEMA = "name STRING, batch_id BIGINT"
-
-
 def merge_latest(stored: DataFrame, batch: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """Stored rows merged with a batch: rows are unique by gid, every key
     keeps its largest gid, rows with a NULL key part all stay."""
@@ -31,20 +28,15 @@ def upsert_stream(spark: SparkSession, source: str, name: str, store: Store, che
     """Read ``source`` (Parquet files of table ``name``) as a stream and merge
     each micro-batch into the store's ``name``.
 
-    A micro-batch that was already merged (same batch id after a restart)
-    is skipped; a replayed file merges to the same rows, since rows are
-    unique by gid and the largest gid wins.
+    A micro-batch run again after a restart, or a replayed file, merges to
+    the same rows, since rows are unique by gid and the largest gid wins.
     """
     schema = SCHEMAS[name]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        done = store.read_log("_batches", BATCHES_SCHEMA).filter(
-            (F.col("name") == name) & (F.col("batch_id") == batch_id))
-        if done.limit(1).count():
-            return
+        # Merging is idempotent, so a batch re-run after a restart changes nothing.
         current = store.table(name) if store.has(name) else spark.createDataFrame([], schema)
         store.publish(name, merge_latest(current, batch.select(*current.columns), key), note=f"batch {batch_id}")
-        store.append_log("_batches", spark.createDataFrame([(name, int(batch_id))], BATCHES_SCHEMA))
 
     query = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
              .writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)

@@ -27,7 +27,8 @@ def test_address_plans_have_no_product(register):
     no_product(plan_of(A.geocode_rows(register, "2026-01-01 00:00:00")))
 
 
-def test_cleaning_plans_push_the_mark_and_prune_columns(register):
+def test_cleaning_plans_push_the_mark_and_prune_columns(spark, register):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     removed = C.superseded_rows(C.up_to(register("nummeraanduiding"), 1003), 12345)
     text = plan_of(removed)
     no_product(text)
