@@ -39,8 +39,8 @@ def norm(v, digits: int = 6):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, digits) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, norm(x, digits)) for k, x in v.items()))
+    if isinstance(v, dict):  # a struct, fields in declared order
+        return tuple(norm(x, digits) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(norm(x, digits) for x in v)
     return v
