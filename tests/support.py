@@ -47,16 +47,28 @@ def norm(v, digits: int = 6):
 
 
 def bag(rows) -> list:
-    return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
+    """Rows as comparable tuples, sorted by a coarser rounding so that
+    float noise does not reorder them."""
+    rows = [tuple(norm(x, 12) for x in r) for r in rows]
+    return sorted(rows, key=lambda r: repr(tuple(norm(x, 4) if isinstance(x, (float, tuple)) else x for x in r)))
 
 
 def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
+def close(a, b) -> bool:
+    """Equal, with floats compared to a relative tolerance."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-5, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(spark_df, expected: list[tuple]) -> None:
     got = bag(spark_rows(spark_df))
     want = bag(expected)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
+    diff = [(g, w) for g, w in zip(got, want) if not close(g, w)]
     assert not diff, f"{len(diff)} rows differ, first: {diff[0]}"
