@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adresreg.operators.joins import small
+from adresreg.plans.common import in_parallel
 from adresreg.sources.store import Store
 from adresreg.sources.tables import SCHEMAS
 from adresreg.spec import REGISTER_TABLES
@@ -51,8 +52,7 @@ def load_delivery(store: Store, file_id: int, files: Mapping[str, str | None], f
     loads = store.read_log("loads", REPORT_SCHEMA)
     if loads.filter(F.col("file_id") == file_id).limit(1).count():
         return loads.filter(F.col("file_id") == file_id)
-    reports = []
-    for name in REGISTER_TABLES:
+    def load_table(name):
         stored = store.table(name)
         tagged = screen(read_delivery(spark, name, files.get(name), fmt), stored)
         tagged = store.publish(f"_screened_{name}", tagged, note=f"delivery {file_id}")
@@ -63,6 +63,9 @@ def load_delivery(store: Store, file_id: int, files: Mapping[str, str | None], f
         a, q = tagged.agg(F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).alias("a"),
                           F.sum(F.when(F.col("reason").isNotNull(), 1).otherwise(0)).alias("q")).collect()[0]
         n, m = table.agg(F.count(F.lit(1)), F.coalesce(F.max("gid"), F.lit(0))).collect()[0]
-        reports.append((name, file_id, int(a or 0), int(q or 0), int(n), int(m)))
+        return (name, file_id, int(a or 0), int(q or 0), int(n), int(m))
+
+    # The tables are independent, so their small jobs overlap.
+    reports = in_parallel(load_table, REGISTER_TABLES)
     store.append_log("loads", spark.createDataFrame(reports, REPORT_SCHEMA).coalesce(1))
     return store.read_log("loads", REPORT_SCHEMA).filter(F.col("file_id") == file_id)
