@@ -11,7 +11,7 @@ from adresreg.operators import addresses as A
 from adresreg.operators import current as CUR
 from adresreg.operators import gazetteer as G
 from adresreg.plans.cleaning import clean_all_deliveries
-from adresreg.plans.common import open_store
+from adresreg.plans.common import in_parallel, open_store
 from adresreg.plans.derived import publish_numbered
 from adresreg.plans.gazetteer import _with_stats, municipality_geometry
 from adresreg.operators import boundaries as B
@@ -88,29 +88,44 @@ def registry(st: Store) -> DataFrame:
     return st.spark.createDataFrame([(n, s, 0, "A", now) for n, s in DERIVED], REGISTRY_SCHEMA)
 
 
+# Tables whose parents are all in earlier waves; each wave's tables are
+# built concurrently, each child after its parent's snapshot is published.
+WAVES = (("gemeente", "adres", "geo_adres", "geo_woonplaats"),
+         ("provincie", "geo_postcode6", "geo_gemeente"),
+         ("geo_provincie", "geo_postcode4", "geo_straatnaam"))
+
+
 def refresh_all(st: Store, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Refresh every derived table in order; each draws the next refresh
-    number, publishes a new snapshot and updates the registry with an audit
-    row.  Any failure stops the job with an error."""
+    """Refresh every automatic derived table; each draws the next refresh
+    number in sequence order, publishes a new snapshot and gets a registry
+    update with an audit row.  Any failure stops the job with an error."""
     spark = st.spark
     reg = registry(st).collect()  # ten registry rows
     counter = max(r.refresh_no for r in reg)
     builders = _builders(st, as_of)
     entries = {r.mview_name: r.asDict() for r in reg}
+    numbers = {}
+    for name, _ in DERIVED:
+        if entries[name]["refresh_type"] == "A":
+            counter += 1
+            numbers[name] = counter
     counts = {}
-    for name, seq in DERIVED:
-        if entries[name]["refresh_type"] != "A":
-            continue
-        counter += 1
+
+    def build(name):
         try:
-            table = builders[name](counter)
-            counts[name] = table.count()
+            counts[name] = builders[name](numbers[name]).count()
         except Exception as exc:
             raise RuntimeError(f"refresh of {name} failed") from exc
-        now = datetime.now(timezone.utc)
-        entries[name].update(refresh_no=counter, modify_dt=now)
-        st.append_log("mview_track", spark.createDataFrame(
-            [(name, seq, counter, "A", now, "U")], TRACK_SCHEMA))
+
+    for wave in WAVES:
+        in_parallel(build, [n for n in wave if n in numbers])
+    now = datetime.now(timezone.utc)
+    track = []
+    for name, seq in DERIVED:
+        if name in numbers:
+            entries[name].update(refresh_no=numbers[name], modify_dt=now)
+            track.append((name, seq, numbers[name], "A", now, "U"))
+    st.append_log("mview_track", spark.createDataFrame(track, TRACK_SCHEMA))
     keys = ("mview_name", "seq_no", "refresh_no", "refresh_type")
     rows = [tuple(e[k] for k in keys) + (e["modify_dt"],) for e in entries.values()]
     st.publish("mview", spark.createDataFrame(rows, REGISTRY_SCHEMA), note="refresh")

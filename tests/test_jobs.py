@@ -101,3 +101,18 @@ def test_delivery_stream_equals_replay(spark):
     assert bag(got.collect()) == bag(want.collect())
     again = ingest_deliveries(spark, sources, st, os.path.join(run, "ckpt"))
     assert bag(again.collect()) == bag(want.collect())
+
+
+def test_refresh_numbers_follow_the_sequence(spark):
+    from adresreg.plans import refresh
+
+    folder = data_dir("sf0.001")
+    st = open_store(spark, folder, None, "refresh-law")
+    first = {r.mview_name: r for r in refresh.refresh_derived_tables(spark, folder, store=st).collect()}
+    assert all(r.refresh_no == r.seq_no for r in first.values())
+    for name, r in first.items():
+        table = st.table(name)
+        assert table.count() == r.row_count
+        assert {x.refresh_no for x in table.select("refresh_no").distinct().collect()} <= {r.refresh_no}
+    second = {r.mview_name: r.refresh_no for r in refresh.refresh_all(st).collect()}
+    assert sorted(second.values()) == list(range(11, 21))
