@@ -65,7 +65,7 @@ def registered_rows(decisions: DataFrame) -> DataFrame:
 
 # -- status changes -----------------------------------------------------------
 
-def _sets(init: str, value: str, t: list[tuple[str, str]]) -> Column:
+def _sets(init: str, t: list[tuple[str, str]]) -> Column:
     """Whether a name is already set before the current event: initially, or
     by an earlier applied event recorded in the phase columns ``t``."""
     cond = F.col(init).isNotNull()
@@ -101,8 +101,8 @@ def status_changes(ledger: DataFrame, events: DataFrame) -> DataFrame:
     status_ok = F.coalesce(F.col("st").isin(*FILE_STATUSES), F.lit(False))
 
     def applied(phases):
-        d_set = _sets("d0", "dn", [(w, fd) for w, fd, _ in phases])
-        l_set = _sets("l0", "lg", [(w, fl) for w, _, fl in phases])
+        d_set = _sets("d0", [(w, fd) for w, fd, _ in phases])
+        l_set = _sets("l0", [(w, fl) for w, _, fl in phases])
         need_d = F.col("st").isin(*NEEDS_DOWNLOAD_NAME)
         need_l = F.col("st").isin(*NEEDS_LOG_NAME)
         ok = status_ok & (~need_d | F.col("dn").isNotNull() | d_set) & (~need_l | F.col("lg").isNotNull() | l_set)

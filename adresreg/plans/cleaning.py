@@ -190,8 +190,10 @@ def clean_one_delivery(store: Store, file_id: int) -> DataFrame:
     marks = marks_for(store.table, ledger, file_id)
     archived = store.read_log("bag_duplicate", ARCHIVE_SCHEMA)
     tables = {name: store.table(name) for name in KEYED_TABLES}
-    parts = [C.archive_rows(C.superseded_rows(C.up_to(t, file_id), marks[name]), name, columns_of(name), file_id)
-             for name, t in tables.items()]
+    # Building each table's part checks its winners' size (a small job); the
+    # seven checks run side by side.
+    parts = in_parallel(lambda name: C.archive_rows(C.superseded_rows(C.up_to(tables[name], file_id), marks[name]),
+                                                    name, columns_of(name), file_id), list(tables))
     fresh = C.union_all(parts).join(archived.select("table_name", "gid"), ["table_name", "gid"], "left_anti")
     store.append_log("bag_duplicate", fresh.select(*ARCHIVE_COLUMNS))
     archive = store.read_log("bag_duplicate", ARCHIVE_SCHEMA)

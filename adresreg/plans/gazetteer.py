@@ -20,7 +20,7 @@ from adresreg.spec import DEFAULT_AS_OF
 def _geo(st: Store, as_of) -> DataFrame:
     if st.has("geo_adres"):
         return st.table("geo_adres")
-    return geocode_addresses(st.spark, "", as_of, store=st)
+    return geocode_addresses(st.spark, st.root, as_of, store=st)
 
 
 def postcode6_points(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, refresh_no: int = 5,
