@@ -251,6 +251,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of every group, the one with the smallest
+    doc_id.  Exact copies of a row that repeat its doc_id count as one."""
+    dropped = store_table(near_duplicates(docs, width, percent).filter("not kept").select("doc_id").distinct(), "dropped")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicates among all documents: three-word shingles, similarity 0.85."""
     return near_duplicates(read_table(spark, folder, "documents"), width=3, percent=85)
