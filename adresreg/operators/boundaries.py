@@ -44,9 +44,10 @@ def _signed_area2(ring):
 
 def boundary_edges(df: DataFrame, groups: Sequence[str], geom: str = "geovlak") -> DataFrame:
     """Directed boundary edges (ax, ay, bx, by) of the union of each group's
-    polygons, after repeated polygons are dropped and shared edges cancel."""
-    polys = (df.filter(F.col(geom).isNotNull()).select(*groups, F.explode(geom).alias("poly"))
-             .dropDuplicates([*groups, "poly"]))
+    polygons.  Shared edges cancel.  A polygon that comes again, whatever its
+    orientation or start vertex, has the same directed edges once it is
+    oriented, and these count once."""
+    polys = df.filter(F.col(geom).isNotNull()).select(*groups, F.explode(geom).alias("poly"))
 
     def orient(ring, k):
         # Shell counter-clockwise, holes clockwise; the closing vertex repeats
@@ -63,7 +64,7 @@ def boundary_edges(df: DataFrame, groups: Sequence[str], geom: str = "geovlak")
     )).alias("e"))
     edges = edges.select(*groups, F.col("e.a.x").alias("ax"), F.col("e.a.y").alias("ay"),
                          F.col("e.b.x").alias("bx"), F.col("e.b.y").alias("by"))
-    edges = edges.filter(~((F.col("ax") == F.col("bx")) & (F.col("ay") == F.col("by"))))
+    edges = edges.filter(~((F.col("ax") == F.col("bx")) & (F.col("ay") == F.col("by")))).distinct()
     forward = F.struct("ax", "ay") < F.struct("bx", "by")
     norm = edges.select(
         *groups,

@@ -9,7 +9,6 @@ from adresreg.functions.geometry import polygon_stats
 from adresreg.operators import boundaries as B
 from adresreg.operators import current as CUR
 from adresreg.operators import gazetteer as G
-from adresreg.operators.joins import small
 from adresreg.plans.addresses import geocode_addresses
 from adresreg.plans.common import open_store
 from adresreg.plans.derived import numbered, publish_numbered
@@ -81,14 +80,31 @@ def _with_stats(df: DataFrame) -> DataFrame:
             .drop("_s"))
 
 
-def municipality_geometry(st: Store, as_of) -> DataFrame:
-    """Unnumbered dissolved municipalities from the existing current towns."""
+def _member_towns(st: Store, as_of) -> DataFrame:
+    """Existing current towns with a polygon, one row for each municipality
+    row that a current link names."""
     towns = CUR.current_towns(st.table("woonplaats"), as_of, existing_only=True).filter(F.col("geovlak").isNotNull())
-    links = small(CUR.current_links(st.table("gemeente_woonplaats"), as_of)
+    links = (CUR.current_links(st.table("gemeente_woonplaats"), as_of)
                   .select(F.col("woonplaatscode").alias("identificatie"), "gemeentecode"))
-    munis = small(st.table("gemeente_provincie").select("gemeentecode", "gemeentenaam"))
-    members = towns.select("identificatie", "geovlak").join(links, "identificatie").join(munis, "gemeentecode")
-    return _with_stats(B.dissolve(members, ["gemeentecode", "gemeentenaam"]))
+    return (towns.select("identificatie", "geovlak").join(links, "identificatie")
+            .join(st.table("gemeente_provincie"), "gemeentecode"))
+
+
+def municipality_geometry(st: Store, as_of) -> DataFrame:
+    """Unnumbered dissolved municipalities from the existing current towns."""
+    return _with_stats(B.dissolve(_member_towns(st, as_of), ["gemeentecode", "gemeentenaam"]))
+
+
+def province_geometry(st: Store, municipalities: DataFrame, as_of) -> DataFrame:
+    """Unnumbered dissolved provinces of the given municipalities.
+
+    They are dissolved from the towns: a town that belongs to two
+    municipalities makes these overlap, and borders of overlapping polygons
+    would not cancel.
+    """
+    codes = municipalities.select("gemeentecode").distinct()
+    members = _member_towns(st, as_of).join(codes, "gemeentecode", "left_semi")
+    return _with_stats(B.dissolve(members, ["provinciecode", "provincienaam"]))
 
 
 def municipality_boundaries(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, refresh_no: int = 1,
@@ -103,14 +119,12 @@ def municipality_boundaries(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
 
 def province_boundaries(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, refresh_no: int = 2,
                         store: Store | str | None = None) -> DataFrame:
-    """Municipalities dissolved again per province."""
+    """The municipalities' area dissolved again per province."""
     st = open_store(spark, data_dir, store, "provincie")
     if st.has("provincie"):
         return st.table("provincie")
     munis = municipality_boundaries(spark, data_dir, as_of, store=st)
-    provs = small(st.table("gemeente_provincie").select("gemeentecode", "provinciecode", "provincienaam"))
-    members = munis.select("gemeentecode", "geovlak").join(provs, "gemeentecode")
-    rows = _with_stats(B.dissolve(members, ["provinciecode", "provincienaam"]))
+    rows = province_geometry(st, munis, as_of)
     return publish_numbered(st, "provincie", rows, ["provinciecode", "provincienaam"], refresh_no)
 
 
@@ -119,7 +133,7 @@ def municipality_points(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     """Centroid of every dissolved municipality with its province name."""
     st = open_store(spark, data_dir, store, "geo_gemeente")
     munis = municipality_boundaries(spark, data_dir, as_of, store=st)
-    provs = small(st.table("gemeente_provincie").select("gemeentecode", "provincienaam"))
+    provs = st.table("gemeente_provincie").select("gemeentecode", "provincienaam")
     rows = munis.join(provs, "gemeentecode").select(F.col("provincienaam").alias("provincie"),
                                                     F.col("gemeentenaam").alias("gemeente"),
                                                     F.col("cx").alias("x"), F.col("cy").alias("y"))
@@ -140,9 +154,9 @@ def town_adjacency_parts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     border segment."""
     st = open_store(spark, data_dir, None, "adjacency")
     towns = CUR.current_towns(st.table("woonplaats"), as_of, existing_only=True)
-    links = small(CUR.current_links(st.table("gemeente_woonplaats"), as_of)
+    links = (CUR.current_links(st.table("gemeente_woonplaats"), as_of)
                   .select(F.col("woonplaatscode").alias("identificatie"), "gemeentecode"))
-    munis = small(st.table("gemeente_provincie").select("gemeentecode").distinct())
+    munis = st.table("gemeente_provincie").select("gemeentecode").distinct()
     members = towns.select("identificatie", "geovlak").join(links, "identificatie").join(munis, "gemeentecode")
     nodes = members.select("gemeentecode", "identificatie").distinct()
     pairs = B.shared_borders(members, ["gemeentecode"], "identificatie")

@@ -45,6 +45,15 @@ def test_hole_is_subtracted_and_translation_moves_centroid(spark):
     assert (s.polygon_count, s.ring_count) == (1, 2)
 
 
+def test_repeats_count_once_however_they_are_drawn(spark):
+    left, right = square(0, 0), square(1, 0)
+    turned = right[2:-1] + right[:2] + [right[2]]
+    rows = [("a", as_geom([left])), ("a", as_geom([right])), ("a", as_geom([right[::-1]])), ("a", as_geom([turned]))]
+    found = dissolve(spark.createDataFrame(rows, f"name STRING, geovlak {MPOLY}"), ["name"])
+    s = found.select(polygon_stats(F.col("geovlak")).alias("s")).first().s
+    assert (s.area, s.polygon_count, s.ring_count) == (pytest.approx(2.0), 1, 1)
+
+
 def test_null_and_zero_area(spark):
     df = spark.createDataFrame([(None,)], f"g {MPOLY}")
     s = df.select(polygon_stats(F.col("g")).alias("s")).collect()[0].s
