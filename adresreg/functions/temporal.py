@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from adresreg.spec import BEGIN, END, INACTIVE
 
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
 
 def instant(value: str | datetime) -> Column:
     """A timestamp_ntz literal for ``value`` ('YYYY-MM-DD HH:MM:SS' or datetime)."""
@@ -18,11 +20,18 @@ def instant(value: str | datetime) -> Column:
 
 
 def utc_instant(value: str | datetime) -> Column:
-    """A timestamp literal read in UTC."""
-    if isinstance(value, datetime):
-        value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
-    text = str(value).replace(" UTC", "")
-    return F.to_utc_timestamp(F.lit(text).cast("timestamp_ntz").cast("string"), "UTC")
+    """A timestamp literal; ``value`` without a zone is read in UTC, whatever
+    the session's zone."""
+    if not isinstance(value, datetime):
+        value = datetime.fromisoformat(str(value).removesuffix(" UTC"))
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=timezone.utc)
+    return F.timestamp_micros(F.lit((value - EPOCH) // timedelta(microseconds=1)))
+
+
+def utc_format(moment: str, pattern: str) -> Column:
+    """Timestamp column ``moment`` as text in UTC, whatever the session's zone."""
+    return F.date_format(F.to_utc_timestamp(moment, F.current_timezone()), pattern)
 
 
 def in_validity(as_of: str | datetime, begin: str = BEGIN, end: str = END) -> Column:

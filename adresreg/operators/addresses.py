@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from adresreg.functions.text import address_label, positional_tokens
 from adresreg.operators.current import (WIDTHS, current_house_numbers, current_links, current_objects,
                                         current_streets, current_towns, cut)
-from adresreg.operators.joins import small
 
 
 def resolve_hierarchy(numbers: DataFrame, streets: DataFrame, towns: DataFrame, links: DataFrame,
@@ -26,14 +25,14 @@ def resolve_hierarchy(numbers: DataFrame, streets: DataFrame, towns: DataFrame,
     """
     s = streets.select(F.col("gid").alias("street_gid"), F.col("identificatie").alias("_street_id"),
                        "openbareruimtenaam", F.col("gerelateerdewoonplaats").alias("_street_town"))
-    t = small(towns.select(F.col("gid").alias("town_gid"), F.col("identificatie").alias("_town_id"),
+    t = (towns.select(F.col("gid").alias("town_gid"), F.col("identificatie").alias("_town_id"),
                            "woonplaatsnaam"))
-    lk = small(links.select(F.col("gid").alias("link_gid"), F.col("woonplaatscode").alias("_link_town"),
+    lk = (links.select(F.col("gid").alias("link_gid"), F.col("woonplaatscode").alias("_link_town"),
                             "gemeentecode"))
-    m = small(municipalities.select("gemeentecode", "gemeentenaam", "provinciecode", "provincienaam"))
+    m = municipalities.select("gemeentecode", "gemeentenaam", "provinciecode", "provincienaam")
     # Streets and the dimension chain are joined first: the chain is small,
     # so the large house-number side meets one pre-resolved street table.
-    chain = small(s.join(t, F.col("_street_town") == F.col("_town_id"))
+    chain = (s.join(t, F.col("_street_town") == F.col("_town_id"))
                   .join(lk, F.col("_town_id") == F.col("_link_town"))
                   .join(m, "gemeentecode"))
     n = numbers.select(F.col("gid").alias("number_gid"), F.col("identificatie").alias("nummeraanduiding"),
@@ -54,8 +53,8 @@ def own_town_chain(towns: DataFrame, links: DataFrame, municipalities: DataFrame
     lk = links.select(F.col("woonplaatscode").alias("_own_link_town"), F.col("gemeentecode").alias("_own_code"))
     m = municipalities.select(F.col("gemeentecode").alias("_own_code"), F.col("gemeentenaam").alias("own_muni"),
                               F.col("provincienaam").alias("own_prov"))
-    return (t.join(small(lk), F.col("_own_id") == F.col("_own_link_town"), "left")
-            .join(small(m), "_own_code", "left")
+    return (t.join(lk, F.col("_own_id") == F.col("_own_link_town"), "left")
+            .join(m, "_own_code", "left")
             .select("_own_id", "own_town", "own_muni", "own_prov"))
 
 
@@ -63,7 +62,7 @@ def override_locality(resolved: DataFrame, own_chain: DataFrame) -> DataFrame:
     """A number's own town overrides the street's town, per name column:
     each of town, municipality and province takes the own chain's value
     when it is not NULL."""
-    joined = resolved.join(small(own_chain), F.col("gerelateerdewoonplaats") == F.col("_own_id"), "left")
+    joined = resolved.join(own_chain, F.col("gerelateerdewoonplaats") == F.col("_own_id"), "left")
     return (joined
             .withColumn("overridden", F.col("_own_id").isNotNull())
             .withColumn("woonplaatsnaam", F.coalesce("own_town", "woonplaatsnaam"))

@@ -19,7 +19,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adresreg.operators.joins import small
 from adresreg.spec import KEY, PROCESSED_STATUSES
 
 
@@ -72,7 +71,7 @@ def previous_watermarks(ledger: DataFrame, tables: Mapping[str, DataFrame]) -> D
     below = Window.partitionBy("table_name").orderBy("file_id").rangeBetween(Window.unboundedPreceding, -1)
     marks = (union_all(parts).withColumn("below", F.max("m").over(below))
              .filter("probe").select("file_id", "table_name", "below"))
-    done = small(ledger.filter(F.col("file_status").isin(*PROCESSED_STATUSES))
+    done = (ledger.filter(F.col("file_status").isin(*PROCESSED_STATUSES))
                  .select((F.col("file_id") + 1).alias("file_id"), F.lit(True).alias("prev_done")))
     return (marks.join(done, "file_id", "left")
             .select("file_id", "table_name",
@@ -101,7 +100,7 @@ def duplicates_across_batches(df: DataFrame, w: int, key: Sequence[str] = KEY) -
     keyed = df.filter(key_not_null(key))
     new = (keyed.filter(F.col("gid") > F.lit(w)).groupBy(*key)
            .agg(F.count(F.lit(1)).alias("new_rows"), F.max("gid").alias("max_gid")))
-    old = (keyed.filter(F.col("gid") <= F.lit(w)).join(small(new.select(*key)), list(key), "left_semi")
+    old = (keyed.filter(F.col("gid") <= F.lit(w)).join(new.select(*key), list(key), "left_semi")
            .groupBy(*key).agg(F.count(F.lit(1)).alias("old_rows")))
     return old.join(new, list(key)).select(*key, "old_rows", "new_rows", "max_gid")
 
@@ -123,7 +122,7 @@ def superseded_rows(df: DataFrame, w: int, key: Sequence[str] = KEY) -> DataFram
     keyed = df.filter(key_not_null(key))
     winners = (keyed.filter(F.col("gid") > F.lit(w)).groupBy(*key)
                .agg(F.max("gid").alias("kept_gid"), F.count(F.lit(1)).alias("_n_new")))
-    touched = keyed.join(small(winners), list(key))
+    touched = keyed.join(winners, list(key))
     return touched.filter(F.col("gid") < F.col("kept_gid")).drop("_n_new")
 
 
@@ -196,7 +195,6 @@ def removal_deliveries(df: DataFrame, ledger: DataFrame, after: int = 0,
            .withColumn("full_pass", F.col("in_replay") & F.col("prev_done").isNull())
            .withColumn("next_full", F.min(F.when(F.col("full_pass"), F.col("file_id"))).over(following))
            .select("file_id", "in_replay", "next_full"))
-    ids = small(ids)
     per_file = (keyed.groupBy(*key, "file_id").agg(F.max("gid").alias("file_max"))
                 .join(ids.select("file_id", "in_replay"), "file_id", "left"))
     by_key = Window.partitionBy(*key).orderBy("file_id")

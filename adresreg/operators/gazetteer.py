@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adresreg.functions.geometry import polygon_stats
-from adresreg.operators.joins import small
 
 
 def first_member(df: DataFrame, groups: Sequence[str], carry: Sequence[str]) -> DataFrame:
@@ -47,8 +46,8 @@ def town_points(towns: DataFrame, links: DataFrame, municipalities: DataFrame) -
     town polygon's centroid."""
     t = towns.select(F.col("identificatie").alias("_town"), "woonplaatsnaam",
                      polygon_stats(F.col("geovlak")).alias("_c"))
-    lk = small(links.select(F.col("woonplaatscode").alias("_town"), "gemeentecode"))
-    m = small(municipalities.select("gemeentecode", "gemeentenaam", "provincienaam"))
+    lk = links.select(F.col("woonplaatscode").alias("_town"), "gemeentecode")
+    m = municipalities.select("gemeentecode", "gemeentenaam", "provincienaam")
     return (t.join(lk, "_town").join(m, "gemeentecode")
             .select(F.col("provincienaam").alias("provincie"), F.col("gemeentenaam").alias("gemeente"),
                     F.col("woonplaatsnaam").alias("woonplaats"), F.col("_c.cx").alias("x"),

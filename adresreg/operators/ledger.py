@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adresreg.operators.joins import small
+from adresreg.functions.temporal import utc_format
 from adresreg.operators.ordering import number_rows_by
 from adresreg.spec import FILE_STATUSES, FILE_TYPES
 
 # An absolute http(s) URL with a non-empty host and no white space.
-URL_PATTERN = r"^(?i)https?://([^\s\p{Z}/?#@]*@)?[^\s\p{Z}/?#@:]+(:[0-9]*)?([/?#][^\s\p{Z}]*)?$"
+# The host is a name, an IPv4 address, or an IPv6 address in brackets.
+URL_PATTERN = (r"^(?i)https?://([^\s\p{Z}/?#@]*@)?(\[[0-9a-f:.]+\]|[^\s\p{Z}/?#@:\[\]]+)"
+               r"(:[0-9]*)?([/?#][^\s\p{Z}]*)?\z")
 NEEDS_DOWNLOAD_NAME = ("Downloaded", "Updated")
 NEEDS_LOG_NAME = ("Updated",)
 RETENTION_DAYS = 1080
@@ -180,6 +182,24 @@ def audit_inserts(decisions: DataFrame) -> DataFrame:
                        F.col("downloaded_name").alias("download_name"), "log_file_name", F.lit("I").alias("operation"))
 
 
+def roll_back(ledger: DataFrame, backup: DataFrame, now: Column) -> DataFrame:
+    """What returning ``ledger`` to ``backup`` changes: one audit row per
+    removed row ('D', its last image with status 'Pff') and per row that gets
+    its backup's values again ('U', the new image), with the status before."""
+    values = ["file_type", "file_status", "update_url", "downloaded_name", "log_file_name"]
+    old = backup.select("file_id", F.struct(*values).alias("old"))
+    both = ledger.select("file_id", F.struct(*values).alias("last")).join(old, "file_id", "left")
+    changed = both.filter(F.col("old").isNull() | ~F.col("last").eqNullSafe(F.col("old")))
+    removed = F.col("old").isNull()
+    image = F.coalesce("old", "last")
+    return changed.select(
+        "file_id", now.alias("modify_dt"), image["file_type"].alias("file_type"),
+        F.when(removed, "Pff").otherwise(image["file_status"]).alias("file_status"),
+        image["update_url"].alias("update_url"), image["downloaded_name"].alias("download_name"),
+        image["log_file_name"].alias("log_file_name"), F.when(removed, "D").otherwise("U").alias("operation"),
+        F.col("last.file_status").alias("previous_status"))
+
+
 def completions(changes: DataFrame) -> DataFrame:
     """Changes that move a delivery into Updated from another status."""
     return changes.filter(F.col("changed") & (F.col("status_after") == "Updated")
@@ -217,9 +237,9 @@ def report(ledger: DataFrame, stats: DataFrame, rows: int = 100) -> DataFrame:
     top = ledger.filter(F.coalesce(F.col("file_status") != "Archived", F.lit(True))).orderBy(*order).limit(rows)
     url = F.col("update_url")
     log = F.col("log_file_name")
-    return (top.join(small(dups), "file_id", "left").select(
+    return (top.join(dups, "file_id", "left").select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "file_id", "file_type",
-        "file_status", F.date_format("modify_dt", "dd-MMM/yyyy HH:mm").alias("modify_text"), "downloaded_name",
+        "file_status", utc_format("modify_dt", "dd-MMM/yyyy HH:mm").alias("modify_text"), "downloaded_name",
         F.coalesce(F.col("_dups"), F.lit(0)).cast("long").alias("dups"),
         F.when(F.length(url) >= 39, F.concat(F.lit("..."), F.substring(url, -39, 39))).otherwise(url)
         .alias("url_short"),
@@ -257,7 +277,7 @@ def violations(ledger: DataFrame, events: DataFrame) -> DataFrame:
     parts.append(dup_ev.select(F.lit("ledger_event").alias("source"), F.col("event_id").cast("long").alias("row_id"),
                                F.lit("duplicate_event").alias("rule")))
     parts.append(rows(ev, ~F.col("action").isin("register", "status"), "domain_action", "ledger_event", "event_id"))
-    known = small(lg.select(F.col("file_id").alias("_fid"), F.col("downloaded_name").alias("_d"),
+    known = (lg.select(F.col("file_id").alias("_fid"), F.col("downloaded_name").alias("_d"),
                             F.col("log_file_name").alias("_l"), F.lit(True).alias("_known")).dropDuplicates(["_fid"]))
     st = ev.filter(F.col("action") == "status").join(known, F.col("file_id") == F.col("_fid"), "left")
     parts.append(rows(st, F.col("file_id").isNotNull() & F.col("_known").isNull(), "foreign_key", "ledger_event",

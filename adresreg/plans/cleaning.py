@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adresreg.operators import cleaning as C
-from adresreg.operators.joins import small
 from adresreg.plans.common import ARCHIVE_SCHEMA, CLEANED_SCHEMA, STATS_SCHEMA, in_parallel, open_store, read
 from adresreg.sources.store import Store
 
 ARCHIVE_COLUMNS = [f.split()[0] for f in ARCHIVE_SCHEMA.split(", ")]
 from adresreg.sources.tables import columns_of
-from adresreg.spec import KEY, KEYED_TABLES, PROCESSED_STATUSES, STATS_TABLES, TOWN_LINK_TABLE
+from adresreg.session import new_run_dir
+from adresreg.spec import REGISTER_TABLES, KEY, KEYED_TABLES, PROCESSED_STATUSES, STATS_TABLES, TOWN_LINK_TABLE
 
 
 def _tables(source, names, file_id: int | None = None) -> dict[str, DataFrame]:
@@ -201,7 +201,7 @@ def clean_one_delivery(store: Store, file_id: int) -> DataFrame:
                .select("table_name").distinct().collect()]  # at most seven names
 
     def publish_kept(name):
-        gone = small(archive.filter(F.col("table_name") == name).select("gid"))
+        gone = archive.filter(F.col("table_name") == name).select("gid")
         if tables[name].join(gone, "gid", "left_semi").limit(1).count():
             store.publish(name, tables[name].join(gone, "gid", "left_anti"), note=f"cleaned {file_id}")
 
@@ -211,10 +211,25 @@ def clean_one_delivery(store: Store, file_id: int) -> DataFrame:
     return archive.filter(F.col("file_id") == file_id)
 
 
+def store_at(spark: SparkSession, data_dir: str, store: Store | str | None, file_id: int, label: str) -> Store:
+    """The given store, or a fresh one whose register tables hold only the
+    deliveries up to ``file_id``."""
+    if store:
+        return open_store(spark, data_dir, store, label)
+
+    def base(name: str) -> DataFrame:
+        table = read(spark, data_dir, name)
+        return C.up_to(table, file_id) if name in REGISTER_TABLES else table
+
+    return Store(spark, new_run_dir(spark, label), base=base)
+
+
 def clean_delivery(spark: SparkSession, data_dir: str, file_id: int = 1003,
                    store: Store | str | None = None) -> DataFrame:
-    """Incrementally de-duplicate delivery ``file_id``; returns its archive rows."""
-    st = open_store(spark, data_dir, store, "clean")
+    """Incrementally de-duplicate delivery ``file_id``; returns its archive rows.
+
+    Without a store the tables hold the deliveries up to ``file_id``."""
+    st = store_at(spark, data_dir, store, file_id, "clean")
     return clean_one_delivery(st, file_id)
 
 
@@ -236,7 +251,7 @@ def restore_archived_rows(spark: SparkSession, data_dir: str, file_id: int = 100
                           store: Store | str | None = None) -> DataFrame:
     """Clean delivery ``file_id``, then rebuild the archived house-number
     rows in the register's own schema from gid, key and JSON image."""
-    st = open_store(spark, data_dir, store, "restore")
+    st = store_at(spark, data_dir, store, file_id, "restore")
     archive = clean_one_delivery(st, file_id)
     return restore_rows(archive, "nummeraanduiding")
 
@@ -310,12 +325,12 @@ def replay_all(store: Store, after: int = 0, until: int | None = None) -> DataFr
     archive = store.read_log("bag_duplicate", ARCHIVE_SCHEMA)
     parts = []
     for name, removal in removals.items():
-        gone = store.table_before(name, tag).join(small(removal), "gid")
+        gone = store.table_before(name, tag).join(removal, "gid")
         parts.append(C.archive_rows(gone, name, columns_of(name), F.col("removed_at")))
     fresh = C.union_all(parts).join(archive.select("table_name", "gid"), ["table_name", "gid"], "left_anti")
     store.append_log("bag_duplicate", fresh.select(*ARCHIVE_COLUMNS))
     in_parallel(lambda name: store.publish(
-        name, store.table_before(name, tag).join(small(removals[name].select("gid")), "gid", "left_anti"),
+        name, store.table_before(name, tag).join(removals[name].select("gid"), "gid", "left_anti"),
         note=tag),
         list(removals))
     store.append_log("cleaned", C.union_all([replay.select("file_id", F.lit(n).alias("table_name"))

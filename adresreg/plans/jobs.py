@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 from adresreg.operators import ledger as L
 from adresreg.plans.cleaning import clean_one_delivery, replay_all
@@ -37,8 +37,9 @@ def process_next_delivery(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     """Pick the oldest pending delivery and take it through download, load,
     statistics, cleaning and refresh, marking it Error when a step fails.
 
-    The register is first brought up to date by replaying the processed
-    deliveries.  Returns one row per step.
+    ``delivery_files`` holds the delivery's unpacked files by table.  Without
+    any the delivery has not arrived and stays pending.  Processed deliveries
+    that were not cleaned yet are replayed first.  Returns one row per step.
     """
     st = open_store(spark, data_dir, store, "job")
     steps = []
@@ -47,14 +48,17 @@ def process_next_delivery(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
         return spark.createDataFrame([(None, "pick", "nothing pending", None)], STEP_SCHEMA)
     file_id = int(pick[0].file_id)
     steps.append((file_id, "pick", "ok", pick[0].update_url))
+    if not delivery_files:
+        return spark.createDataFrame([*steps, (file_id, "download", "waiting", "no files have arrived")], STEP_SCHEMA)
     now = datetime.now(timezone.utc)
     try:
-        replay_all(st, after=0, until=file_id - 1)
-        steps.append((file_id, "replay", "ok", "earlier deliveries cleaned"))
+        done = st.read_log("replayed", "file_id INT").agg(F.max("file_id").alias("last")).first().last or 0
+        replay_all(st, after=done, until=file_id - 1)
+        steps.append((file_id, "replay", "ok", f"deliveries after {done} cleaned"))
         name = pick[0].downloaded_name or f"delivery-{file_id:06d}.zip"
         _set_status(st, file_id, "Downloaded", now, downloaded_name=name)
         steps.append((file_id, "download", "ok", name))
-        report = load_delivery(st, file_id, delivery_files or {}).collect()
+        report = load_delivery(st, file_id, delivery_files).collect()
         steps.append((file_id, "load", "ok", f"{sum(r.appended for r in report)} rows"))
         _set_status(st, file_id, "Updated", now, log_file_name=f"run-{now:%Y%m%d%H%M}-{file_id}.log")
         steps.append((file_id, "mark_updated", "ok", None))

@@ -10,7 +10,7 @@ from adresreg.operators import ledger as L
 from adresreg.plans.cleaning import clean_all_deliveries, record_stats_for
 from adresreg.plans.common import AUDIT_SCHEMA, open_store, read
 from adresreg.sources.store import Store
-from adresreg.spec import LEDGER_COLUMNS
+from adresreg.spec import KEYED_TABLES, LEDGER_COLUMNS, PROCESSED_STATUSES, STATS_TABLES
 
 AUDIT_COLUMNS = [f.split()[0] for f in AUDIT_SCHEMA.split(", ")]
 
@@ -85,6 +85,45 @@ def ledger_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.audit_updates(changes).unionByName(L.audit_inserts(decisions))
 
 
+def roll_back_ledger(spark: SparkSession, data_dir: str, now="2026-01-10 00:00:00",
+                     store: Store | str | None = None) -> DataFrame:
+    """Return the ledger to its backup, the ledger as given, after the logged
+    requests and status reports changed it; one audit row per real change."""
+    st = open_store(spark, data_dir, store, "roll-back")
+    backup = read(spark, data_dir, "delivery_file")
+    if not st.has("delivery_file"):
+        decisions = L.register_requests(backup, st.table("ledger_event"))
+        final = L.final_ledger(backup, _changes(st)).select(*LEDGER_COLUMNS)
+        st.publish("delivery_file", final.unionByName(L.registered_rows(decisions).select(*LEDGER_COLUMNS)),
+                   note="ledger events")
+    audit = st.publish("_rolled_back", L.roll_back(st.table("delivery_file"), backup, utc_instant(now)), note="roll back")
+    restored = backup.join(audit.select("file_id", F.col("modify_dt").alias("_now")), "file_id", "left").withColumn(
+        "modify_dt", F.coalesce("_now", "modify_dt"))
+    untouched = st.table("delivery_file").join(audit.select("file_id"), "file_id", "left_anti")
+    st.publish("delivery_file", restored.filter("_now is not null").select(*LEDGER_COLUMNS)
+               .unionByName(untouched.select(*LEDGER_COLUMNS)), note="roll back")
+    st.append_log("file_track", audit.select(F.lit(None).cast("long").alias("event_id"), *AUDIT_COLUMNS[1:]))
+    return audit
+
+
+def stale_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed deliveries whose stored statistics or archive fall short: the
+    jobs that stopped halfway, one row per delivery and table."""
+    done = read(spark, data_dir, "delivery_file").filter(F.col("file_status").isin(*PROCESSED_STATUSES))
+    expected = done.select("file_id", "file_status", F.explode(F.array(*map(F.lit, STATS_TABLES))).alias("table_name"))
+    stats = read(spark, data_dir, "delivery_stats").select("file_id", "table_name", "dup_count", F.lit(True).alias("counted"))
+    archive = read(spark, data_dir, "delivery_duplicate").groupBy("file_id", "table_name").agg(
+        F.count("*").alias("archived_rows"))
+    both = expected.join(stats, ["file_id", "table_name"], "left").join(archive, ["file_id", "table_name"], "left").withColumn(
+        "archived_rows", F.coalesce("archived_rows", F.lit(0)))
+    keyed = F.col("table_name").isin(*KEYED_TABLES)
+    problem = (F.when(F.col("counted").isNull(), "no_statistics")
+               .when(keyed & F.col("dup_count").isNull(), "not_cleaned")
+               .when(keyed & (F.col("archived_rows") < F.col("dup_count")), "archive_incomplete"))
+    return both.withColumn("problem", problem).filter("problem is not null").select(
+        "file_id", "table_name", "file_status", "problem", F.col("dup_count").cast("long"), "archived_rows")
+
+
 def completed_deliveries(spark: SparkSession, data_dir: str, store: Store | str | None = None) -> DataFrame:
     """Changes that move a delivery into Updated; takes their statistics."""
     st = open_store(spark, data_dir, store, "completed")

@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adresreg.operators.joins import small
 from adresreg.plans.common import in_parallel
 from adresreg.sources.store import Store
 from adresreg.sources.tables import SCHEMAS
@@ -33,7 +32,7 @@ def screen(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     # Only delivery gids at or below the store's largest can already be
     # stored; those few are looked up, so the store itself is not shuffled.
     low = delivery.filter(F.col("gid") <= F.lit(top_gid)).select("gid").distinct()
-    known = stored.select("gid").join(small(low), "gid", "left_semi").select("gid", F.lit(True).alias("_stored"))
+    known = stored.select("gid").join(low, "gid", "left_semi").select("gid", F.lit(True).alias("_stored"))
     rows = (delivery.withColumn("_copies", F.count(F.lit(1)).over(per_gid))
             .join(known, "gid", "left"))
     reason = (F.when(F.col("gid").isNull(), "missing_gid")

@@ -10,19 +10,28 @@ from pyspark.sql import functions as F
 from adresreg.functions.geometry import boundary_distance, covers_point, polygon_stats, vertex_bounds
 from adresreg.operators import addresses as A
 from adresreg.operators import current as CUR
+from adresreg.functions.text import words
 from adresreg.operators import spatial as S
-from adresreg.operators.joins import small
 from adresreg.plans.addresses import address_list, geocode_addresses
 from adresreg.plans.common import open_store, read
 from adresreg.plans.gazetteer import postcode4_points, postcode6_points, street_points
+from adresreg.sources.store import Store
 from adresreg.spec import DEFAULT_AS_OF
 
 
-def lookup_by_postcode_number(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def published(spark: SparkSession, data_dir: str, name: str, build, as_of, store: Store | str | None) -> DataFrame:
+    """Derived table ``name`` as last published in ``store``; built first when
+    it was never published there."""
+    st = open_store(spark, data_dir, store, name)
+    return st.table(name) if st.has(name) else build(spark, data_dir, as_of, store=st)
+
+
+def lookup_by_postcode_number(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                              store: Store | str | None = None) -> DataFrame:
     """Every house-number row as a request, matched exactly on postcode and number."""
     req = read(spark, data_dir, "nummeraanduiding").select(F.col("gid").alias("request_id"), "postcode",
                                                             "huisnummer")
-    geo = geocode_addresses(spark, data_dir, as_of).select(
+    geo = published(spark, data_dir, "geo_adres", geocode_addresses, as_of, store).select(
         F.col("gid").alias("geo_gid"), F.col("postcode").alias("_pc"), F.col("huisnummer").alias("_hn"),
         "straatnaam", "huisletter", "toevoeging", "woonplaats", "x", "y")
     cond = (F.col("postcode") == F.col("_pc")) & (F.col("huisnummer") == F.col("_hn"))
@@ -30,47 +39,44 @@ def lookup_by_postcode_number(spark: SparkSession, data_dir: str, as_of=DEFAULT_
                                               "huisletter", "toevoeging", "woonplaats", "x", "y")
 
 
-def lookup_by_object(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def lookup_by_object(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                     store: Store | str | None = None) -> DataFrame:
     """Every unit row as a request for all published addresses of its object."""
     req = read(spark, data_dir, "verblijfsobject").select(F.col("gid").alias("request_id"),
                                                            F.col("identificatie").alias("object_id"))
-    adr = address_list(spark, data_dir, as_of).select(F.col("gid").alias("address_gid"), "adresseerbaarobject",
+    adr = published(spark, data_dir, "adres", address_list, as_of, store).select(F.col("gid").alias("address_gid"), "adresseerbaarobject",
                                                       "nummeraanduiding", "nevenadres", "label")
     return (req.join(adr, F.col("object_id") == F.col("adresseerbaarobject"), "left")
             .select("request_id", "object_id", "address_gid", "nummeraanduiding", "nevenadres", "label"))
 
 
-def lookup_by_name(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def lookup_by_name(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                   store: Store | str | None = None) -> DataFrame:
     """Every distinct street name as a request against the street points."""
     names = read(spark, data_dir, "openbareruimte").select(F.col("openbareruimtenaam").alias("name")).distinct()
-    pts = street_points(spark, data_dir, as_of).select(F.col("gid").alias("street_gid"), "straatnaam", "provincie",
+    pts = published(spark, data_dir, "geo_straatnaam", street_points, as_of, store).select(F.col("gid").alias("street_gid"), "straatnaam", "provincie",
                                                        "gemeente", "woonplaats", "x", "y")
     return (names.join(pts, F.col("name") == F.col("straatnaam"), "left")
             .select("name", "street_gid", "provincie", "gemeente", "woonplaats", "x", "y"))
 
 
 def search_addresses(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
-                     terms: Sequence[str] = ("Kerkstraat", "1")) -> DataFrame:
+                     terms: Sequence[str] = ("Kerkstraat", "1"), store: Store | str | None = None) -> DataFrame:
     """Address-list rows whose tokens contain every word of ``terms``."""
-    import regex
-
-    wanted = sorted({w for t in terms for w in regex.findall(r"[\p{L}\p{N}]+", t.lower())})
-    adr = address_list(spark, data_dir, as_of)
-    if not wanted:
-        return adr.limit(0).select("gid", "label", "openbareruimtenaam", "woonplaatsnaam", "postcode")
-    # A row-local test: no shuffle, evaluated inside the scan's code.
-    has_all = F.forall(F.array(*[F.lit(w) for w in wanted]),
-                       lambda w: F.exists(F.col("tokens"), lambda t: t["token"] == w))
+    # The terms are split as the labels were; a row-local test, without a shuffle.
+    wanted = F.array_distinct(words(F.lit(" ".join(terms))))
+    adr = published(spark, data_dir, "adres", address_list, as_of, store)
+    has_all = (F.size(wanted) > 0) & F.forall(wanted, lambda w: F.exists(F.col("tokens"), lambda t: t["token"] == w))
     return adr.filter(F.coalesce(has_all, F.lit(False))).select("gid", "label", "openbareruimtenaam",
                                                                   "woonplaatsnaam", "postcode")
 
 
-def within_box(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def within_box(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, store: Store | str | None = None) -> DataFrame:
     """Geocoded addresses inside the vertex bounding box of each current town."""
     towns = CUR.current_towns(read(spark, data_dir, "woonplaats"), as_of).filter(F.col("geovlak").isNotNull())
     boxes = towns.select(F.col("gid").alias("box_id"), vertex_bounds(F.col("geovlak")).alias("b")).select(
         "box_id", "b.xmin", "b.xmax", "b.ymin", "b.ymax")
-    geo = geocode_addresses(spark, data_dir, as_of).select(F.col("gid").alias("geo_gid"), "x", "y")
+    geo = published(spark, data_dir, "geo_adres", geocode_addresses, as_of, store).select(F.col("gid").alias("geo_gid"), "x", "y")
     cell = S.grid_cell_for_boxes(boxes)
     return S.points_in_boxes(boxes, geo, cell).select("box_id", "geo_gid", "x", "y")
 
@@ -126,7 +132,7 @@ def units_outside_town(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
                                    CUR.current_links(reg("gemeente_woonplaats"), as_of), reg("gemeente_provincie"))
     combos = (mains.join(resolved.select("number_gid", "town_gid"), "number_gid")
               .select("object_type", "object_gid", "number_gid", "town_gid", "x", "y").distinct())
-    geom = small(towns.select(F.col("gid").alias("town_gid"), "geovlak"))
+    geom = towns.select(F.col("gid").alias("town_gid"), "geovlak")
     rows = combos.join(geom, "town_gid")
     inside = covers_point(F.col("geovlak"), F.col("x"), F.col("y"))
     dist = F.when(F.col("geovlak").isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull(),

@@ -13,9 +13,7 @@ from adresreg.operators import gazetteer as G
 from adresreg.plans.cleaning import clean_all_deliveries
 from adresreg.plans.common import in_parallel, open_store
 from adresreg.plans.derived import publish_numbered
-from adresreg.plans.gazetteer import _with_stats, municipality_geometry
-from adresreg.operators import boundaries as B
-from adresreg.operators.joins import small
+from adresreg.plans.gazetteer import municipality_geometry, province_geometry
 from adresreg.sources.store import Store
 from adresreg.spec import DEFAULT_AS_OF
 
@@ -32,9 +30,7 @@ def _builders(st: Store, as_of):
         return publish_numbered(st, "gemeente", municipality_geometry(st, as_of), ["gemeentecode", "gemeentenaam"], r)
 
     def provincie(r):
-        provs = small(st.table("gemeente_provincie").select("gemeentecode", "provinciecode", "provincienaam"))
-        members = st.table("gemeente").select("gemeentecode", "geovlak").join(provs, "gemeentecode")
-        rows = _with_stats(B.dissolve(members, ["provinciecode", "provincienaam"]))
+        rows = province_geometry(st, st.table("gemeente"), as_of)
         return publish_numbered(st, "provincie", rows, ["provinciecode", "provincienaam"], r)
 
     def adres(r):
@@ -64,7 +60,7 @@ def _builders(st: Store, as_of):
         return publish_numbered(st, "geo_woonplaats", rows, ["provincie", "gemeente", "woonplaats", "x", "y"], r)
 
     def geo_gemeente(r):
-        provs = small(st.table("gemeente_provincie").select("gemeentecode", "provincienaam"))
+        provs = st.table("gemeente_provincie").select("gemeentecode", "provincienaam")
         rows = st.table("gemeente").join(provs, "gemeentecode").select(
             F.col("provincienaam").alias("provincie"), F.col("gemeentenaam").alias("gemeente"),
             F.col("cx").alias("x"), F.col("cy").alias("y"))
