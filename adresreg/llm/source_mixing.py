@@ -159,8 +159,9 @@ def mix_sources(docs: DataFrame, seed: int = 1) -> tuple[DataFrame, DataFrame, D
               .select("row", "rank", "block", (F.col("from") - F.col("start")).alias("first"),
                       (F.least(end, (block + 1) * BLOCK) - F.col("from")).alias("words")))
     shards = -(-int(slots.sum()) // SHARD)
-    filled = spark.range(0, shards, 1, max(1, shards)).mapInArrow(
-        _fill_shards(slots, blocks, shards, seed), "shard long, place long, rank long, block long")
+    # As a table its size is known, so the planner won't broadcast it.
+    filled = store_table(spark.range(0, shards, 1, max(1, shards)).mapInArrow(
+        _fill_shards(slots, blocks, shards, seed), "shard long, place long, rank long, block long"), "mix")
     return rows, pieces, filled
 
 
