@@ -118,17 +118,18 @@ def _fill_shards(slots: np.ndarray, blocks: np.ndarray, shards: int, seed: int):
     return run
 
 
-def mix_sources(docs: DataFrame, seed: int = 1) -> tuple[DataFrame, DataFrame, DataFrame]:
+def mix_sources(docs: DataFrame, seed: int = 1, row: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The mix of all ``docs``: (rows, pieces, slots).
 
     ``rows`` has every document with a row number (row), its source's rank,
     size and target.  ``pieces`` says which words of it lie in which block:
     (row, rank, block, first, words).  ``slots`` is the mix: (shard, place,
     rank, block).  A null text has no words; null is a source of its own.
+    ``row`` names a column that numbers the documents already.
     """
     spark = docs.sparkSession
     sized = store_table(
-        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("source").cast("string").alias("source"),
+        docs.select((F.col(row) if row else F.monotonically_increasing_id()).alias("row"), "doc_id", F.col("source").cast("string").alias("source"),
                     F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
         .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))), "sizes")
     parts = sized.groupBy("source", "part").agg(F.sum("size").alias("words"))
@@ -202,11 +203,11 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     those without words, are left out.
     """
     numbered = store_table(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    rows, pieces, slots = mix_sources(numbered.select(F.col("_row").alias("doc_id"), "source", "text"))
+    rows, pieces, slots = mix_sources(numbered, row="_row")
     copies = (_taken_pieces(pieces, slots).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("times"))))
               .groupBy("row", "_copy").agg(F.sum("words").alias("_words"), F.collect_list(F.struct("first", "words")).alias("_runs"))
-              .join(rows.select("row", F.col("doc_id").alias("_row"), F.col("size").alias("_size")), "row")
-              .select("_row", "_words", "_size", "_runs"))
+              .join(rows.select("row", F.col("size").alias("_size")), "row")
+              .select(F.col("row").alias("_row"), "_words", "_size", "_runs"))
 
     @F.udf("string")
     def cut(text, runs):
