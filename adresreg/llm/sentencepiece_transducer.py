@@ -42,9 +42,9 @@ class Transducer:
         self.byte_ids = byte_ids
         self.starts = {p[:k] for p in pieces for k in range(1, len(p) + 1)}
         self.pairs = {p[k:k + 2] for p in pieces for k in range(len(p) - 1)}
-        self.follows: dict[tuple[str, str], bool] = {}
-        self.words = WordMemory(self._word, 400_000)
-        self.parts = WordMemory(self._ids, 400_000)
+        self.follows = WordMemory(self._may_follow, 250_000)
+        self.words = WordMemory(self._word, 200_000)
+        self.parts = WordMemory(self._ids, 200_000)
         self.surface = {number: p.replace(SPACE, " ").encode() for p, (number, _) in pieces.items()}
         self.surface |= {number: bytes([k]) for k, number in enumerate(byte_ids)}
 
@@ -62,15 +62,9 @@ class Transducer:
                 return parts
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
-    def may_follow(self, last: str, piece: str) -> bool:
-        """Whether the step from ``last`` to ``piece`` has a finite weight."""
-        key = (last, piece)
-        known = self.follows.get(key)
-        if known is None:
-            if len(self.follows) > 1_000_000:
-                self.follows.clear()
-            known = self.follows[key] = self.merge(last + piece) == ([last, piece] if last else [piece])
-        return known
+    def _may_follow(self, step: tuple[str, str]) -> bool:
+        """Whether the step from one piece, or none, to another has a finite weight."""
+        return self.merge("".join(step)) == [piece for piece in step if piece]
 
     def shortest_path(self, text: str) -> list[str]:
         """The pieces, or characters without a piece, along the path."""
@@ -90,7 +84,7 @@ class Transducer:
                 piece = text[at:end]
                 if piece not in self.starts:
                     break
-                if arrived[end] is None and piece in self.pieces and self.may_follow(last, piece):
+                if arrived[end] is None and piece in self.pieces and self.follows[last, piece]:
                     arrived[end] = piece
         path, at = [], size
         while at:
@@ -122,8 +116,8 @@ class Transducer:
         else:
             words = text.split(" ")
         ids = b"".join(map(self.words.__getitem__, words))
-        self.words.trim()
-        self.parts.trim()
+        for memory in (self.words, self.parts, self.follows):
+            memory.trim()
         return ids
 
     def decode(self, ids: list[int]) -> str:

@@ -9,11 +9,12 @@ class WordMemory(dict):
     """Maps a word to ``compute(word)``.
 
     Texts repeat most of their words, so looking one up is far cheaper than
-    computing it again.  ``trim`` empties the memory once it holds more than
-    ``limit`` words, which bounds it without changing any result.
+    computing it again.  ``trim`` bounds the memory without changing any
+    result: over ``limit`` words, it forgets the later half.  Frequent words
+    come first and so stay.
     """
 
-    def __init__(self, compute: Callable, limit: int = 500_000):
+    def __init__(self, compute: Callable, limit: int = 200_000):
         super().__init__()
         self.compute = compute
         self.limit = limit
@@ -24,4 +25,5 @@ class WordMemory(dict):
 
     def trim(self) -> None:
         if len(self) > self.limit:
-            self.clear()
+            for word in list(self)[self.limit // 2:]:
+                del self[word]
