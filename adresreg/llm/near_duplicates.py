@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adresreg.llm.components import connected_components
-from adresreg.llm.tables import read_table, store_table
+from adresreg.llm.tables import in_small_batches, read_table, store_table
 from adresreg.llm.words import WordMemory
 
 REGISTERS = 256
@@ -156,6 +156,7 @@ def _sketch_batches(width: int):
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(rows, pa.binary())],
                 schema=schema)
+        _word_hashes.clear()  # the process may go on to other work
 
     return run
 
@@ -207,7 +208,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     doc_id can't be named as a partner: its row has a null component and is
     kept.  Rows that repeat a doc_id are returned as often as they came.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = store_table(
         rows.mapInArrow(_sketch_batches(width), "doc_id long, n_shingles long, set_key binary, registers binary"),
         "sketches")

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adresreg.llm.tables import read_table
+from adresreg.llm.tables import in_small_batches, read_table
 from adresreg.llm.words import WordMemory
 
 SPACE = "▁"
@@ -42,9 +42,9 @@ class Transducer:
         self.byte_ids = byte_ids
         self.starts = {p[:k] for p in pieces for k in range(1, len(p) + 1)}
         self.pairs = {p[k:k + 2] for p in pieces for k in range(len(p) - 1)}
-        self.follows = WordMemory(self._may_follow, 250_000)
-        self.words = WordMemory(self._word, 200_000)
-        self.parts = WordMemory(self._ids, 200_000)
+        self.follows = WordMemory(self._may_follow, 150_000)
+        self.words = WordMemory(self._word, 100_000)
+        self.parts = WordMemory(self._ids, 120_000)
         self.surface = {number: p.replace(SPACE, " ").encode() for p, (number, _) in pieces.items()}
         self.surface |= {number: bytes([k]) for k, number in enumerate(byte_ids)}
 
@@ -156,7 +156,7 @@ def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
                     [part.column(0), pa.array(counts), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
                      pa.array(texts, pa.string())], names=["doc_id", "n_tokens", "ids", "text"])
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return (in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
             .mapInArrow(run, "doc_id long, n_tokens long, ids array<int>, text string"))
 
 

@@ -11,6 +11,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, for a step that hands its texts to Python.  Texts can be long,
+    so the session then sends 1,000 rows at a time, not Spark's 10,000."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return df
+
+
 def store_table(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the cluster's shared folder and read back.
 
