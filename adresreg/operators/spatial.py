@@ -9,30 +9,36 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adresreg.session import reliable_checkpoint
 
 
-def _cell(v, size: float):
+def _cell(v, size: float | Column):
     return F.floor(v / F.lit(size)).cast("long")
 
 
 def points_in_boxes(boxes: DataFrame, points: DataFrame, cell: float) -> DataFrame:
     """Pairs (box, point) with xmin <= x <= xmax and ymin <= y <= ymax.
 
-    ``boxes`` has box_id, xmin, xmax, ymin, ymax; ``points`` has x, y.  A
-    box is listed under every cell it overlaps and a point under its one
-    cell, so each pair is found exactly once.
+    ``boxes`` has box_id, xmin, xmax, ymin, ymax; ``points`` has x, y.  Grids
+    of edge cell * 4**k serve boxes of every size: a box is listed in the
+    first grid whose cells are as wide as it is, so under four cells at most,
+    and a point under its one cell of every grid in use.  Each pair is thus
+    found exactly once.
     """
-    b = (boxes.withColumn("cx", F.explode(F.sequence(_cell(F.col("xmin"), cell), _cell(F.col("xmax"), cell))))
-         .withColumn("cy", F.explode(F.sequence(_cell(F.col("ymin"), cell), _cell(F.col("ymax"), cell)))))
-    p = points.filter(F.col("x").isNotNull() & F.col("y").isNotNull()).withColumn(
-        "cx", _cell(F.col("x"), cell)).withColumn("cy", _cell(F.col("y"), cell))
+    side = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"), F.lit(cell))
+    b = boxes.withColumn("grid", F.lit(cell) * F.pow(F.lit(4.0), F.ceil(F.log(4.0, side / F.lit(cell)))))
+    grids = [r.grid for r in b.select("grid").distinct().collect() if r.grid]  # one number per power of four
+    for c, low, high in (("cx", "xmin", "xmax"), ("cy", "ymin", "ymax")):
+        b = b.withColumn(c, F.explode(F.sequence(_cell(F.col(low), F.col("grid")), _cell(F.col(high), F.col("grid")))))
+    p = (points.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+         .withColumn("grid", F.explode(F.array(*map(F.lit, grids)).cast("array<double>")))
+         .withColumn("cx", _cell(F.col("x"), F.col("grid"))).withColumn("cy", _cell(F.col("y"), F.col("grid"))))
     inside = ((F.col("x") >= F.col("xmin")) & (F.col("x") <= F.col("xmax"))
               & (F.col("y") >= F.col("ymin")) & (F.col("y") <= F.col("ymax")))
-    return b.join(p, ["cx", "cy"]).filter(inside).drop("cx", "cy")
+    return b.join(p, ["grid", "cx", "cy"]).filter(inside).drop("grid", "cx", "cy")
 
 
 def grid_cell_for_boxes(boxes: DataFrame) -> float:
@@ -52,8 +58,11 @@ def nearest_neighbours(queries: DataFrame, targets: DataFrame, base_cell: float
     query with the targets of its own and the eight neighbouring cells.
     Every target within distance s lies in that block, so a best distance
     <= s is exact; the others move to the next, coarser level.  Once a
-    cell covers the whole extent the block holds every target.
+    cell covers the whole extent the block holds every target.  Targets at
+    one point count as one, the smallest tid.
     """
+    targets = reliable_checkpoint(targets.filter(F.col("tx").isNotNull() & F.col("ty").isNotNull())
+                                  .groupBy("tx", "ty").agg(F.min("tid").alias("tid")))
     ext = targets.agg(F.min("tx").alias("x0"), F.max("tx").alias("x1"), F.min("ty").alias("y0"),
                       F.max("ty").alias("y1"), F.count(F.lit(1)).alias("n")).collect()[0]
     qext = queries.agg(F.min("qx").alias("x0"), F.max("qx").alias("x1"), F.min("qy").alias("y0"),

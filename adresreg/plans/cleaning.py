@@ -183,29 +183,26 @@ def take_delivery_stats(spark: SparkSession, data_dir: str, file_id: int = 1060,
 
 def clean_one_delivery(store: Store, file_id: int) -> DataFrame:
     """Statistics, then incremental cleaning of every keyed table for one
-    delivery: archive the superseded rows, publish the kept rows, mark the
-    tables cleaned.  A rerun archives nothing new and changes no count."""
+    delivery: archive the superseded rows, remove them, mark the tables
+    cleaned.  A rerun archives nothing new and changes no count."""
     record_stats(store, file_id)
     ledger = store.table("delivery_file")
     marks = marks_for(store.table, ledger, file_id)
     archived = store.read_log("bag_duplicate", ARCHIVE_SCHEMA)
     tables = {name: store.table(name) for name in KEYED_TABLES}
-    # Building each table's part checks its winners' size (a small job); the
-    # seven checks run side by side.
-    parts = in_parallel(lambda name: C.archive_rows(C.superseded_rows(C.up_to(tables[name], file_id), marks[name]),
-                                                    name, columns_of(name), file_id), list(tables))
+    parts = [C.archive_rows(C.superseded_rows(C.up_to(table, file_id), marks[name]), name, columns_of(name), file_id)
+             for name, table in tables.items()]
     fresh = C.union_all(parts).join(archived.select("table_name", "gid"), ["table_name", "gid"], "left_anti")
     store.append_log("bag_duplicate", fresh.select(*ARCHIVE_COLUMNS))
     archive = store.read_log("bag_duplicate", ARCHIVE_SCHEMA)
     touched = [r.table_name for r in archive.filter(F.col("file_id") == file_id)
                .select("table_name").distinct().collect()]  # at most seven names
 
-    def publish_kept(name):
+    def remove_archived(name):
         gone = archive.filter(F.col("table_name") == name).select("gid")
-        if tables[name].join(gone, "gid", "left_semi").limit(1).count():
-            store.publish(name, tables[name].join(gone, "gid", "left_anti"), note=f"cleaned {file_id}")
+        store.remove(name, tables[name].select("gid").join(gone, "gid", "left_semi"), note=f"cleaned {file_id}")
 
-    in_parallel(publish_kept, touched)
+    in_parallel(remove_archived, touched)
     store.append_log("cleaned", store.spark.createDataFrame([(file_id, n) for n in KEYED_TABLES], CLEANED_SCHEMA)
                      .coalesce(1))
     return archive.filter(F.col("file_id") == file_id)
@@ -234,14 +231,14 @@ def clean_delivery(spark: SparkSession, data_dir: str, file_id: int = 1003,
 
 
 def full_clean(spark: SparkSession, data_dir: str, store: Store | str | None = None) -> DataFrame:
-    """Mark-0 pass over every keyed table; publishes the kept rows and
+    """Mark-0 pass over every keyed table; removes the superseded rows and
     returns each removed row with the row that supersedes it."""
     st = open_store(spark, data_dir, store, "full-clean")
 
     def one(name):
         removed = st.publish(f"_removed_{name}", C.superseded_rows(st.table(name), 0).select(
             F.lit(name).alias("table_name"), "gid", "kept_gid", "identificatie"), note="full clean")
-        st.publish(name, st.table(name).join(removed.select("gid"), "gid", "left_anti"), note="full clean")
+        st.remove(name, removed, note="full clean")
         return removed
 
     return C.union_all(in_parallel(one, KEYED_TABLES))
@@ -329,10 +326,7 @@ def replay_all(store: Store, after: int = 0, until: int | None = None) -> DataFr
         parts.append(C.archive_rows(gone, name, columns_of(name), F.col("removed_at")))
     fresh = C.union_all(parts).join(archive.select("table_name", "gid"), ["table_name", "gid"], "left_anti")
     store.append_log("bag_duplicate", fresh.select(*ARCHIVE_COLUMNS))
-    in_parallel(lambda name: store.publish(
-        name, store.table_before(name, tag).join(removals[name].select("gid"), "gid", "left_anti"),
-        note=tag),
-        list(removals))
+    in_parallel(lambda name: store.remove(name, removals[name], note=tag, before=tag), list(removals))
     store.append_log("cleaned", C.union_all([replay.select("file_id", F.lit(n).alias("table_name"))
                                              for n in KEYED_TABLES]).coalesce(1))
     store.append_log("replayed", spark.createDataFrame([(int(last),)], "file_id INT"))

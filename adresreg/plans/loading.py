@@ -57,8 +57,7 @@ def load_delivery(store: Store, file_id: int, files: Mapping[str, str | None], f
         tagged = store.publish(f"_screened_{name}", tagged, note=f"delivery {file_id}")
         bad = tagged.filter(F.col("reason").isNotNull())
         store.append_log(f"quarantine_{name}", bad.withColumn("quarantined_for", F.lit(file_id)))
-        good = tagged.filter(F.col("reason").isNull()).select(*stored.columns)
-        table = store.publish(name, stored.unionByName(good), note=f"loaded {file_id}")
+        table = store.append(name, tagged.filter(F.col("reason").isNull()), note=f"loaded {file_id}")
         a, q = tagged.agg(F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).alias("a"),
                           F.sum(F.when(F.col("reason").isNotNull(), 1).otherwise(0)).alias("q")).collect()[0]
         n, m = table.agg(F.count(F.lit(1)), F.coalesce(F.max("gid"), F.lit(0))).collect()[0]

@@ -1,33 +1,41 @@
 """A folder of versioned tables and append-only logs.
 
-Parquet has no DELETE, so a table changes by writing a complete new
-version into its own directory and then appending one row to the
-catalog; readers resolve a table through the catalog and never see a
-half-written version.  Old versions stay readable.  Tables that were
-never published resolve to the given input tables.
+Parquet has no DELETE, so a version of a table is a list of folders: those
+that hold its rows and those that hold the gids removed from them.  Appending
+or removing rows writes only these rows or gids, and the next version lists
+the folders of the one before as well.  ``publish`` writes a table anew.
+
+A version counts once its record is in the catalog, so readers never see a
+half-written one, and old versions stay readable.  Tables that were never
+changed resolve to the given input tables.
 """
 
 from __future__ import annotations
 
-import glob
 import json
-import os
 import threading
 import uuid
 from collections.abc import Callable
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-CATALOG_SCHEMA = "name STRING, version INT, path STRING, note STRING, written_at TIMESTAMP"
 
+@dataclass(frozen=True)
+class Version:
+    """A catalog record: the folders that make up one version of a table."""
 
-class _Entry:
-    """A catalog record with attribute access."""
-
-    def __init__(self, values: dict):
-        self.__dict__.update(values)
+    name: str
+    version: int = 0
+    on_base: bool = True  # whether the input table's rows belong to it
+    parts: tuple[str, ...] = ()
+    removed: tuple[str, ...] = ()
+    note: str = ""
+    written_at: str = ""
 
 
 class Store:
@@ -37,111 +45,125 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
-        self._entries: list | None = None  # catalog rows, read once per Store
+        self._entries: list[Version] | None = None  # the catalog, read once per Store
         self._lock = threading.RLock()  # jobs may publish from several threads
 
     # -- catalog -------------------------------------------------------
-    # One small JSON record per version under ``_catalog``.  On a local
-    # folder the driver writes it directly (atomic rename); elsewhere a
-    # one-row Spark write does.
-    def _local_root(self) -> str | None:
-        if "://" not in self.root:
-            return self.root
-        if self.root.startswith("file://"):
-            return self.root[len("file://"):]
-        return None
-
-    def _read_entries(self) -> list[dict]:
-        local = self._local_root()
-        if local is not None:
-            out = []
-            for path in glob.glob(os.path.join(local, "_catalog", "*.json")):
-                with open(path) as fh:
-                    out.append(json.load(fh))
-            return out
+    # One small JSON record per version under ``_catalog``, in the file
+    # system that also holds the tables.
+    def _catalog(self):
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_catalog")
+        return folder, folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _read_entries(self) -> list[Version]:
+        folder, files = self._catalog()
+        if not files.exists(folder):
+            return []
+        found = []
+        for status in files.listStatus(folder):
+            stream = files.open(status.getPath())
+            try:
+                text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            if text:  # else its writer has not finished
+                record = json.loads(text)
+                found.append(Version(**record | {k: tuple(record[k]) for k in ("parts", "removed")}))
+        return found
+
+    def _write_entry(self, entry: Version) -> None:
+        """Create the record; fails if another writer made this version first."""
+        folder, files = self._catalog()
+        key = f"{entry.name.replace(':', '_').replace('/', '_')}__{entry.version:06d}.json"
         try:
-            df = self.spark.read.schema(CATALOG_SCHEMA).option("recursiveFileLookup", "true").json(
-                f"{self.root}/_catalog")
-            return [r.asDict() for r in df.collect()]
-        except Exception as exc:  # no version written yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
+            stream = files.create(self.spark._jvm.org.apache.hadoop.fs.Path(folder, key), False)
+        except Py4JJavaError as error:
+            if "AlreadyExists" in error.java_exception.getClass().getName():
+                raise FileExistsError(f"another writer published version {entry.version} of {entry.name}") from error
             raise
+        try:
+            stream.write(json.dumps(asdict(entry)).encode())
+        finally:
+            stream.close()
 
-    def _write_entry(self, entry: dict) -> None:
-        key = f"{entry['name'].replace(':', '_').replace('/', '_')}__{entry['version']:06d}"
-        local = self._local_root()
-        if local is not None:
-            folder = os.path.join(local, "_catalog")
-            os.makedirs(folder, exist_ok=True)
-            tmp = os.path.join(folder, f".{key}.tmp")
-            with open(tmp, "w") as fh:
-                json.dump(entry, fh)
-            os.replace(tmp, os.path.join(folder, f"{key}.json"))
-            return
-        row = dict(entry, written_at=datetime.fromisoformat(entry["written_at"]))
-        self.spark.createDataFrame([row], CATALOG_SCHEMA).coalesce(1).write.mode("errorifexists").json(
-            f"{self.root}/_catalog/{key}")
-
-    def _all_entries(self) -> list:
-        if self._entries is None:
-            self._entries = [_Entry(e) for e in self._read_entries()]
-        return self._entries
+    def _all_entries(self) -> list[Version]:
+        with self._lock:
+            if self._entries is None:
+                self._entries = self._read_entries()
+            return self._entries
 
     def refresh(self) -> None:
         """Forget the cached catalog (after another process wrote)."""
         self._entries = None
 
-    def latest(self, name: str):
-        """Catalog row of the newest version of ``name`` or None."""
-        rows = [r for r in self._all_entries() if r.name == name]
-        return max(rows, key=lambda r: r.version) if rows else None
+    def versions(self, name: str) -> list[Version]:
+        return sorted((v for v in list(self._all_entries()) if v.name == name), key=lambda v: v.version)
 
-    def versions(self, name: str) -> list:
-        return sorted((r for r in self._all_entries() if r.name == name), key=lambda r: r.version)
+    def latest(self, name: str, before: str | None = None) -> Version | None:
+        """The newest version of ``name``, or the newest not written with the
+        note ``before``; None when there is none."""
+        found = [v for v in self.versions(name) if v.note != before]
+        return found[-1] if found else None
 
     # -- tables --------------------------------------------------------
-    def table(self, name: str) -> DataFrame:
-        row = self.latest(name)
-        if row is not None:
-            return self.spark.read.parquet(row.path)
-        if self.base is None:
+    def _rows(self, name: str, version: Version | None) -> DataFrame:
+        version = version or Version(name)
+        if version.on_base and self.base is None:
             raise KeyError(name)
-        return self.base(name)
+        rows = self.base(name) if version.on_base else None
+        if version.parts:
+            added = self.spark.read.parquet(*version.parts)
+            rows = rows.unionByName(added) if version.on_base else added
+        if version.removed:
+            rows = rows.join(self.spark.read.parquet(*version.removed), "gid", "left_anti")
+        return rows
+
+    def table(self, name: str) -> DataFrame:
+        return self._rows(name, self.latest(name))
 
     def table_before(self, name: str, note: str) -> DataFrame:
         """The newest version of ``name`` not written with ``note``: the input
         a job that tags its outputs with ``note`` started from."""
-        rows = [r for r in self.versions(name) if r.note != note]
-        if rows:
-            return self.spark.read.parquet(rows[-1].path)
-        if self.base is None:
-            raise KeyError(name)
-        return self.base(name)
+        return self._rows(name, self.latest(name, note))
 
     def has(self, name: str) -> bool:
         return self.latest(name) is not None
 
-    def publish(self, name: str, df: DataFrame, note: str = "",
-                partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return it as read back."""
+    def _write(self, name: str, df: DataFrame) -> str:
         path = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        self._record(name, path, note)
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def publish(self, name: str, df: DataFrame, note: str = "") -> DataFrame:
+        """Write ``df`` as the next version of ``name`` and return it as read back."""
+        path = self._write(name, df)
+        self._record(Version(name, on_base=False, parts=(path,), note=note))
         return self.spark.read.parquet(path)
 
-    def _record(self, name: str, path: str, note: str) -> None:
-        """Append the catalog row that makes ``path`` the newest version."""
+    def append(self, name: str, rows: DataFrame, note: str = "", before: str | None = None) -> DataFrame:
+        """Add ``rows`` to ``name`` and return the new version.  It builds on the
+        newest version, or on the newest not written with the note ``before``."""
+        start = self.latest(name, before) or Version(name)
+        path = self._write(name, rows.select(*[F.col(f.name).cast(f.dataType) for f in self._rows(name, start).schema]))
+        self._record(replace(start, parts=(*start.parts, path), note=note))
+        return self.table(name)
+
+    def remove(self, name: str, gids: DataFrame, note: str = "", before: str | None = None) -> None:
+        """Take the rows with these gids out of ``name``; builds on a version as
+        ``append`` does.  Without any gid there is no new version."""
+        start = self.latest(name, before) or Version(name)
+        path = self._write(f"{name}_removed", gids.select("gid"))
+        if not self.spark.read.parquet(path).isEmpty():
+            self._record(replace(start, removed=(*start.removed, path), note=note))
+
+    def _record(self, entry: Version) -> None:
+        """Append the catalog record that makes ``entry`` the newest version."""
         with self._lock:
-            row = self.latest(name)
-            version = 1 if row is None else row.version + 1
-            entry = {"name": name, "version": version, "path": path, "note": note,
-                     "written_at": datetime.now(timezone.utc).isoformat()}
+            last = self.latest(entry.name)
+            entry = replace(entry, version=last.version + 1 if last else 1,
+                            written_at=datetime.now(timezone.utc).isoformat())
             self._write_entry(entry)
-            self._all_entries().append(_Entry(entry))
+            self._all_entries().append(entry)
 
     # -- logs ----------------------------------------------------------
     def log_path(self, name: str) -> str:
@@ -160,4 +182,4 @@ class Store:
         writer.parquet(self.log_path(name))
         with self._lock:
             if self.latest(f"log:{name}") is None:
-                self._record(f"log:{name}", self.log_path(name), "log")
+                self._record(Version(f"log:{name}", on_base=False, parts=(self.log_path(name),), note="log"))

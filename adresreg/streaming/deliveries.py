@@ -57,7 +57,7 @@ def process_ready(store: Store) -> DataFrame:
         current = store.table_before(name, tag)
         new = new.join(current.select("gid"), "gid", "left_anti")
         if new.limit(1).count():
-            store.publish(name, current.unionByName(new.select(*current.columns)), note=f"appended {until}")
+            store.append(name, new, note=f"appended {until}", before=tag)
     replay_all(store, after=done, until=until)
     return stats_view(store)
 
