@@ -365,9 +365,24 @@ def _running_stats(replay: DataFrame, per_file: DataFrame, removed_per: DataFram
                       F.col("max_gid").cast("long"), F.lit(None).cast("long").alias("dup_count"))
 
 
-def clean_all_deliveries(spark: SparkSession, data_dir: str, store: Store | str | None = None) -> DataFrame:
-    """Replay every processed delivery and return the statistics history."""
+def last_replayed(store: Store) -> int:
+    """The last delivery that a replay finished; 0 before the first."""
+    return store.read_log("replayed", "file_id INT").agg(F.max("file_id").alias("last")).first().last or 0
+
+
+def clean_all_deliveries(spark: SparkSession, data_dir: str, store: Store | str | None = None,
+                         per_pass: int | None = None) -> DataFrame:
+    """Replay every processed delivery and return the statistics history.
+
+    Progress is recorded after every ``per_pass`` deliveries, and a restart
+    goes on behind it.  By default one pass takes all: the fastest way, but
+    one that a restart begins again.
+    """
     st = open_store(spark, data_dir, store, "replay")
-    done = st.read_log("replayed", "file_id INT").agg(F.max("file_id").alias("m")).collect()[0].m
-    replay_all(st, after=int(done or 0))
+    done = last_replayed(st)
+    waiting = sorted(r.file_id for r in st.table("delivery_file").filter(
+        F.col("file_status").isin(*PROCESSED_STATUSES) & (F.col("file_id") > done)).select("file_id").collect())
+    for last in [*waiting[per_pass - 1:-1:per_pass], *waiting[-1:]] if per_pass else waiting[-1:]:
+        replay_all(st, after=done, until=last)
+        done = last
     return stats_view(st)

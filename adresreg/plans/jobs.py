@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adresreg.operators import ledger as L
-from adresreg.plans.cleaning import clean_one_delivery, replay_all
+from adresreg.plans.cleaning import clean_one_delivery, last_replayed, replay_all
 from adresreg.plans.common import AUDIT_SCHEMA, open_store
 from adresreg.plans.loading import load_delivery
 from adresreg.plans.refresh import refresh_all
@@ -52,7 +52,7 @@ def process_next_delivery(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
         return spark.createDataFrame([*steps, (file_id, "download", "waiting", "no files have arrived")], STEP_SCHEMA)
     now = datetime.now(timezone.utc)
     try:
-        done = st.read_log("replayed", "file_id INT").agg(F.max("file_id").alias("last")).first().last or 0
+        done = last_replayed(st)
         replay_all(st, after=done, until=file_id - 1)
         steps.append((file_id, "replay", "ok", f"deliveries after {done} cleaned"))
         name = pick[0].downloaded_name or f"delivery-{file_id:06d}.zip"

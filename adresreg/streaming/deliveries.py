@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adresreg.plans.cleaning import replay_all, stats_view
+from adresreg.plans.cleaning import last_replayed, replay_all, stats_view
 from adresreg.sources.store import Store
 from adresreg.sources.tables import SCHEMAS
 from adresreg.spec import PROCESSED_STATUSES
@@ -42,7 +42,7 @@ def process_ready(store: Store) -> DataFrame:
     """Append and clean every landed, processed delivery above the last one
     finished; return the statistics of all finished deliveries."""
     spark = store.spark
-    done = store.read_log("replayed", "file_id INT").agg(F.max("file_id").alias("m")).collect()[0].m or 0
+    done = last_replayed(store)
     ledger = store.table("delivery_file")
     ready = ledger.filter(F.col("file_status").isin(*PROCESSED_STATUSES) & (F.col("file_id") > done))
     until = ready.agg(F.max("file_id").alias("m")).collect()[0].m

@@ -26,7 +26,8 @@ def merge_latest(stored: DataFrame, batch: DataFrame, key: Sequence[str] = KEY)
 def upsert_stream(spark: SparkSession, source: str, name: str, store: Store, checkpoint: str,
                   files_per_batch: int = 1, key: Sequence[str] = KEY) -> DataFrame:
     """Read ``source`` (Parquet files of table ``name``) as a stream and merge
-    each micro-batch into the store's ``name``.
+    each micro-batch into the store's ``name``.  Only the batch's surviving rows
+    and the gids that they replace are written.
 
     A micro-batch run again after a restart, or a replayed file, merges to
     the same rows, since rows are unique by gid and the largest gid wins.
@@ -35,8 +36,13 @@ def upsert_stream(spark: SparkSession, source: str, name: str, store: Store, che
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # Merging is idempotent, so a batch re-run after a restart changes nothing.
-        current = store.table(name) if store.has(name) else spark.createDataFrame([], schema)
-        store.publish(name, merge_latest(current, batch.select(*current.columns), key), note=f"batch {batch_id}")
+        if not store.has(name):
+            store.publish(name, spark.createDataFrame([], schema))
+        stored, rows = store.table(name).select("gid", *key), batch.dropDuplicates(["gid"])
+        touched = stored.join(rows.select(*key).distinct(), list(key), "left_semi")
+        kept = merge_latest(touched, rows.select("gid", *key), key).select("gid")
+        store.append(name, rows.join(kept, "gid", "left_semi").join(stored, "gid", "left_anti"), f"batch {batch_id}")
+        store.remove(name, touched.join(kept, "gid", "left_anti"), f"batch {batch_id}")
 
     query = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
              .writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)

@@ -43,6 +43,22 @@ def test_replay_final_state_equals_full_clean(spark):
         assert bag(st.table(name).select("gid").collect()) == bag(fc.table(name).select("gid").collect())
 
 
+def test_replay_goes_on_behind_the_last_finished_delivery(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    st = open_store(spark, folder, None, "stopped")
+    cleaning.replay_all(st, until=1030)
+    passes, replay = [], cleaning.replay_all
+
+    def watched(store, after, until):
+        passes.append((after, until))
+        return replay(store, after, until)
+
+    monkeypatch.setattr(cleaning, "replay_all", watched)
+    got = cleaning.clean_all_deliveries(spark, folder, store=Store(spark, st.root, st.base), per_pass=20)
+    assert passes == [(1030, 1051), (1051, 1060)]  # 1042 failed and is never replayed
+    assert bag(got.collect()) == bag(cleaning.clean_all_deliveries(spark, folder).collect())
+
+
 def test_address_list_is_main_plus_checked_secondary(spark):
     folder = data_dir("sf0.001")
     adr = addresses.address_list(spark, folder)
