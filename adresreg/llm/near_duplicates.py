@@ -10,8 +10,8 @@ register-wise maximum, and similar sets agree in most registers.
    and connected candidates form a group.
 3. Inside a group, the likelihood of the register comparisons estimates every
    pair's similarity.  Pairs that may reach the threshold are compared on
-   their full sets.  Large groups are cut into blocks, and every pair of
-   blocks is a task of its own, so no task's size grows with a group.
+   their full sets.  Large groups are cut into blocks, so no task's size grows
+   with a group; see ``_confirmed_links``.
 4. The confirmed links' connected components are the result.
 """
 
@@ -171,14 +171,16 @@ def _confirm_group(width: int, percent: int):
         registers = np.frombuffer(b"".join(group["registers"].to_pylist()), "<u2").reshape(-1, REGISTERS)
         side = group["side"].to_numpy()
         across = len(np.unique(side)) > 1
+        _, root = np.unique(group["family"].to_numpy(), return_inverse=True)  # of the documents linked so far
         sizes = np.array([len(s) for s in sets])
         distinct, flat = np.unique(np.concatenate(sets), return_inverse=True)
         starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-        root = np.arange(len(ids))  # of the documents linked so far
         found = []
         for i in range(len(ids)):
             open_to = (root != root[i]) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i]))
-            open_to &= side != side[i] if across else np.arange(len(ids)) > i
+            open_to &= np.arange(len(ids)) > i
+            if across:
+                open_to &= side != side[i]
             js = np.flatnonzero(open_to)
             if len(js):
                 likely = estimate_similarity(registers[i], sizes[i], registers[js], sizes[js])
@@ -198,6 +200,53 @@ def _confirm_group(width: int, percent: int):
     return run
 
 
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """``members`` with the number of blocks of their group and their own (side)."""
+    blocks = members.groupBy("component").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
+    return (members.join(store_table(blocks, "blocks"), "component")
+            .withColumn("side", F.pmod(F.xxhash64("doc_id"), "blocks")))
+
+
+def _confirmed_links(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar documents of every group.
+
+    First each block is compared in itself.  That settles groups of one block.
+    In larger ones, which are mostly copies of one text, the heads of the
+    families found so far are compared next.  Only groups that still hold
+    several families then compare every two blocks.
+    """
+    def compare(placed: DataFrame, other: str) -> DataFrame:
+        return store_table(
+            placed.select("doc_id", "component", "family", "registers", "side",
+                          F.least("side", other).alias("low"), F.greatest("side", other).alias("high"))
+            .join(texts, "doc_id").groupBy("component", "low", "high")
+            .applyInArrow(_confirm_group(width, percent), "a long, b long"), "confirmed")
+
+    def with_families(found: DataFrame) -> DataFrame:
+        heads = found.select(F.col("a").alias("doc_id"), F.col("b").alias("head"))
+        return large.join(heads, "doc_id", "left").withColumn("family", F.coalesce("head", "doc_id")).drop("head")
+
+    def to_heads(links: DataFrame) -> DataFrame:
+        """The same families, each document linked to the smallest of its own."""
+        return connected_components(links).filter("node != component").toDF("a", "b")
+
+    placed = _in_blocks(members)
+    links = compare(placed.withColumn("family", F.col("doc_id")), "side")
+    large = placed.filter("blocks > 1")
+    if large.isEmpty():
+        return links
+    links = to_heads(links)
+    heads = with_families(links).filter("doc_id = family").drop("blocks", "side")
+    links = to_heads(links.union(compare(_in_blocks(heads), "side")))
+    families = with_families(links)
+    open_groups = families.groupBy("component").agg(F.min("family").alias("low"), F.max("family").alias("high")).filter("low < high")
+    pairs = (families.join(open_groups, "component", "left_semi")
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .filter("other != side"))
+    return links.union(compare(pairs, "other"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
 
@@ -223,25 +272,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     banded = classes.select("doc_id", F.explode(bands).alias("band"))
     hubs = store_table(banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n"))
                        .filter("n > 1").select("band", "hub"), "hubs")
-    candidates = (banded.join(hubs, "band").filter("doc_id != hub")
-                  .select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
+    # Linking a document's hubs to the smallest of them connects the same groups as
+    # linking the document to each, but documents with the same hubs share their links.
+    stars = banded.join(hubs, "band").groupBy("doc_id").agg(F.min("hub").alias("b"), F.collect_set("hub").alias("hubs"))
+    candidates = stars.select(F.explode(F.array_append("hubs", F.col("doc_id"))).alias("a"), "b").filter("a != b")
     groups = connected_components(candidates)
-
-    # Blocks: a group of n documents has k blocks and k (k + 1) / 2 pairs of them.
     members = groups.join(classes, groups.node == classes.doc_id).select(
         "doc_id", "component", "n_shingles", "registers")
-    blocks = members.groupBy("component").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    placed = (members.join(store_table(blocks, "blocks"), "component")
-              .withColumn("side", F.pmod(F.xxhash64("doc_id"), "blocks"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-              .select("doc_id", "component", "registers", "side",
-                      F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high")))
     texts = rows.join(members.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id", "text"])
-    links = store_table(
-        placed.join(texts, "doc_id").groupBy("component", "low", "high")
-        .applyInArrow(_confirm_group(width, percent), "a long, b long"), "confirmed")
-    linked = connected_components(links)
+    linked = connected_components(_confirmed_links(members, texts, width, percent))
 
     found = store_table(
         classes.join(linked, classes.doc_id == linked.node, "left")
