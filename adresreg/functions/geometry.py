@@ -2,8 +2,8 @@
 
 A multipolygon is ``array<array<array<struct<x,y>>>>``: polygons, each a
 list of rings with the shell first, each ring a vertex list.  Everything
-here is built from Spark's higher-order functions, so it runs inside
-whole-stage code generation with no Python.
+here is built from Spark's higher-order functions, so it runs in the
+JVM with no Python.
 """
 
 from __future__ import annotations

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adresreg.operators import cleaning as C
 from adresreg.plans.common import ARCHIVE_SCHEMA, CLEANED_SCHEMA, STATS_SCHEMA, in_parallel, open_store, read
 from adresreg.sources.store import Store
-
-ARCHIVE_COLUMNS = [f.split()[0] for f in ARCHIVE_SCHEMA.split(", ")]
 from adresreg.sources.tables import columns_of
 from adresreg.session import new_run_dir
 from adresreg.spec import REGISTER_TABLES, KEY, KEYED_TABLES, PROCESSED_STATUSES, STATS_TABLES, TOWN_LINK_TABLE
 
+ARCHIVE_COLUMNS = [f.split()[0] for f in ARCHIVE_SCHEMA.split(", ")]
+
 
 def _tables(source, names, file_id: int | None = None) -> dict[str, DataFrame]:
     out = {}
@@ -41,13 +43,13 @@ def marks_for(source, ledger: DataFrame, file_id: int) -> dict[str, int]:
 
 def previous_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """W for every ledger delivery and keyed table."""
-    folder = lambda n: read(spark, data_dir, n)
+    folder = partial(read, spark, data_dir)
     ledger = folder("delivery_file")
     return C.previous_watermarks(ledger, _tables(folder, KEYED_TABLES))
 
 
 def _per_table(spark, data_dir, file_id, build) -> DataFrame:
-    folder = lambda n: read(spark, data_dir, n)
+    folder = partial(read, spark, data_dir)
     marks = marks_for(folder, folder("delivery_file"), file_id)
     parts = [build(C.up_to(folder(name), file_id), marks[name]).withColumn("table_name", F.lit(name))
              for name in KEYED_TABLES]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,7 +124,7 @@ def nearest_address(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
 
 def units_outside_town(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Main-address objects whose point is not inside their street's town polygon."""
-    reg = lambda n: read(spark, data_dir, n)
+    reg = partial(read, spark, data_dir)
     objects = CUR.current_objects(reg("verblijfsobject"), reg("ligplaats"), reg("standplaats"), as_of)
     numbers = CUR.current_house_numbers(reg("nummeraanduiding"), as_of)
     mains = A.main_addresses(objects, numbers)
