@@ -6,6 +6,8 @@ character at a time.  Only the counts of the character that leaves and of the
 one that enters change the window's Shannon entropy, so it is updated, not
 computed anew.  A run is reported when a window's entropy reaches the
 threshold of the run's character class, unless an allow-list pattern fits it.
+Paths and names of several words have high entropy too, so their words, which
+common letter pairs tell from random strings, are left out first.
 
 Positions count code points; ends are exclusive.
 """
@@ -32,17 +34,28 @@ WINDOW = 20
 CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 # A candidate's class, the pattern of its strings, and the bits per character of a random window.
 CLASSES = (
-    ("digits", r"^[0-9]+$", 9.0),  # numbers are no secrets: log2(10) is never reached
     ("hexadecimal", r"^[0-9A-Fa-f]+$", 3.2),
     ("mixed", r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z]).+$", 3.9),
+    ("letters of one case", r"^([^0-9A-Z]+|[^0-9a-z]+)$", 3.2),
+    ("letters", r"^[^0-9]+$", 3.6),
+    ("digits and letters of one case", r"^", 3.4),
 )
+UUID = r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
 # Identifiers and placeholders that look random or long but aren't secret.
 ALLOWED = (
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
+    rf"^{UUID}$",
     r"(?i)(example|placeholder|changeme|xxxx|abcdef0123|0123456789)",
     r"^[/_=+-]+$",
-    r"/.*/",  # paths
 )
+# Candidates that may consist of words: paths, and those without digits, capitals or small letters.
+WORDY = r"/.*/|^[^0-9]+$|^[^A-Z]+$|^[^a-z]+$"
+# Letter pairs that make up most of a word in English, German, French, Spanish
+# or Dutch, but only a sixth of random letters.
+PAIRS = """ac ad ai al am an ar as at be ca ce ch ci co ct de di do ea ec ed ee ei el em en er es et fo ge ha he hi ho
+    ic ie il in io is it la le li ll lo ma me mi mo na nc nd ne ng ni no ns nt of ol om on or os ou pa pe po pr qu ra
+    re ri ro rs rt sa sc se sh si so ss st su ta te th ti to tr ts tu ue ul un ur us ut ve vi wa we wi""".split()
+COMMON = 0.4   # least share of such pairs in a word
+STRETCH = 256  # characters whose windows are looked at together
 
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
@@ -98,15 +111,33 @@ def highest_entropy(text: Column, window: int = WINDOW) -> Column:
     return F.aggregate(places, start, slide, lambda s: F.log2(F.lit(float(window))) - s["least"] / window)
 
 
+def _without_words(match: Column) -> Column:
+    """A candidate without the UUIDs, numbers and words between its separators."""
+    def is_word(part: Column) -> Column:
+        pairs = F.regexp_count(F.lower(part), F.lit(f"(?=({'|'.join(PAIRS)}))"))
+        return part.rlike("^[0-9]+$") | ((part != "") & (pairs >= COMMON * (F.length(part) - 1)))
+
+    parts = F.split(F.regexp_replace(match, UUID, ""), "[/_=+-]", -1)
+    return F.array_join(F.filter(parts, lambda part: ~is_word(part)), "/")
+
+
 def _random(match: Column) -> Column:
     """Whether a candidate is random enough for its class and not allowed."""
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | match.rlike(pattern)
-    bits = F.lit(99.0)
-    for _name, pattern, threshold in reversed(CLASSES):
-        bits = F.when(match.rlike(pattern), threshold).otherwise(bits)
-    return ~allowed & (bits < 9) & (highest_entropy(match) >= bits)
+
+    def reaches(text: Column) -> Column:
+        bits = F.lit(None).cast("double")
+        for _name, pattern, threshold in reversed(CLASSES):
+            bits = F.when(text.rlike(pattern), threshold).otherwise(bits)
+        starts = F.sequence(F.lit(1), F.length(text) - WINDOW + 1, F.lit(STRETCH - WINDOW + 1))
+        stretches = F.transform(starts, lambda at: F.substring(text, at, STRETCH))
+        return F.when(F.length(text) >= WINDOW, F.exists(F.array(bits), lambda least: F.exists(
+            stretches, lambda stretch: highest_entropy(stretch) >= least))).otherwise(False)
+
+    # As the only element of an array, a value is worked out once.
+    return ~allowed & F.exists(F.array(F.when(match.rlike(WORDY), _without_words(match)).otherwise(match)), reaches)
 
 
 def _long_enough(pattern: str, group: int, least: int) -> Callable[[Column], Column]:
