@@ -32,32 +32,52 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
     figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td
     tfoot th thead tr ul""".split())
 CONTAINERS = frozenset("body main article section div td center".split())
-# Elements, and words in a class, id or role, that mark what isn't the article.
+# Elements, and names as class, id or role, that mark what isn't the article.
 ASIDE = frozenset("nav footer aside form menu dialog".split())
 ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner
     nav navbar navigation menu breadcrumb breadcrumbs header masthead footer contentinfo sidebar complementary
     notice notices cookie cookies consent alert popup modal newsletter subscribe share sharing social related
     comment comments disqus reply replies respond login signup search form widget toolbar pagination pager""".split())
+# Words that may stand beside those in a name, as in "site-footer" but not in "has-sidebar".
+BESIDE = frozenset("""site main top bottom left right primary secondary global list area bar box block links link items
+    item posts post section inner content buttons button icons widgets wrapper wrap container""".split())
+HEADERS = frozenset("header masthead banner".split())  # in an article they hold its headline
 VOID = frozenset("hr".split())
 
 
+def marks_aside(names: str, in_article: bool) -> bool:
+    """Whether one of the ``names`` as a whole says that this isn't the article."""
+    words = ASIDE_WORDS - HEADERS if in_article else ASIDE_WORDS
+    for name in names.lower().split():
+        parts = {x for x in re.split(r"[^a-z]+", name) if len(x) > 1}
+        if not parts.isdisjoint(words) and parts <= words | BESIDE:
+            return True
+    return False
+
+
 def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """(path, text, characters in links) of every block that may be article."""
+    """(path, text, characters in links) of every block that may be article.
+
+    Asides are left out, but not one around the page's main element, its
+    longest article or, if it has neither, most of its running text; nor a form
+    around most of the text.
+    """
     found, buffer, linked = [], [], 0
-    stack: list[tuple[str, str, bool]] = []  # open containers and asides: tag, label, aside
+    stack: list[tuple[str, str, int, bool]] = []  # open containers and asides: tag, label, number, aside
+    number = 0
     in_link = False
 
     def close_block():
         nonlocal linked
         text = " ".join("".join(buffer).split())
         if text:
-            found.append((tuple(x[1] for x in stack), text, linked))
+            found.append((tuple(stack), text, linked))
         buffer.clear()
         linked = 0
 
     def add(raw):
         nonlocal linked
-        if raw and not (stack and stack[-1][2]):
+        if raw:
             text = markup.unescape(raw) if "&" in raw else raw
             buffer.append(text)
             linked += len(text) if in_link else 0
@@ -82,17 +102,34 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         if stack and stack[-1][0] in ("p", "li") and (stack[-1][0] == "p" or tag == "li"):
             stack.pop()  # its end tag was left out
         names = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(token[4])} if token[4] else {}
-        words = set(re.split(r"[^a-z]+", " ".join(names.values()).lower())) if names else set()
-        within = bool(stack) and stack[-1][2]
-        header = tag == "header" and not any(x[0] in ("article", "main") for x in stack)
-        aside = within or tag in ASIDE or header or (
-            tag not in ("html", "body", "article", "main") and not words.isdisjoint(ASIDE_WORDS))
+        in_article = any(x[0] in ("article", "main") for x in stack)
+        aside = tag in ASIDE or (tag == "header" and not in_article) or (
+            tag not in ("html", "body", "article", "main") and marks_aside(" ".join(names.values()), in_article))
         if (aside or tag in CONTAINERS) and tag not in VOID:
             classes = ".".join(re.sub(r"\d+", "#", names.get("class", "")).split())
-            stack.append((tag, f"{tag}.{classes}" if classes else tag, aside))
+            number += 1
+            stack.append((tag, f"{tag}.{classes}" if classes else tag, number, aside))
     add(page[at:])
     close_block()
-    return found
+    kept = _around_article(found)
+    return [(tuple(x[1] for x in path), text, linked) for path, text, linked in found
+            if not any(x[3] and x[2] not in kept for x in path)]
+
+
+def _around_article(blocks: list) -> set[int]:
+    """The numbers of the elements around the page's article."""
+    sizes: dict[tuple, int] = {}  # running text of every element, by its path
+    for path, text, linked in blocks:
+        for n in range(1, len(path) + 1):
+            sizes[path[:n]] = sizes.get(path[:n], 0) + max(0, len(text) - 2 * linked)
+    total = sum(max(0, len(text) - 2 * linked) for _, text, linked in blocks)
+    most = {path[-1] for path, size in sizes.items() if 2 * size > total}
+    for tag in ("main", "article"):
+        named = [path for path in sizes if path[-1][0] == tag]
+        if named:  # those in fewer asides first, as comments and teasers can be articles too
+            best = max(named, key=lambda path: (-sum(x[3] for x in path), sizes[path]))
+            return {x[2] for x in best} | {x[2] for x in most if x[0] == "form"}
+    return {x[2] for x in most}
 
 
 def best_path(blocks: list[tuple[tuple[str, ...], str, int]]) -> str | None:

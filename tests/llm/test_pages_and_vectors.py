@@ -25,6 +25,18 @@ def test_main_text(spark):
     assert html_extraction.extract_main_text(df.limit(0)).count() == 0
 
 
+def test_wrappers_named_like_asides_keep_their_article():
+    text = "<p>Some words of running text that make up the article of this page.</p>"
+    article = f"<article><header class='entry-header'><h1>Title</h1></header>{text}</article>"
+    whole = "Title\n\nSome words of running text that make up the article of this page."
+    aside = "<div class='site-footer'>Imprint and other things</div>"
+    for page in (f"<body><div class='layout has-sidebar'>{article}</div>{aside}", f"<body><form>{article}{aside}</form>",
+                 f"<body><main><form><h1>Title</h1>{text}</form></main>{aside}",
+                 f"<body><form class='search'><h1>Title</h1>{text}{aside}</form>",
+                 f"<body><div class='sidebar'><main><h1>Title</h1>{text}</main></div>{aside}"):
+        assert html_extraction.main_text(page) == whole, page
+
+
 def test_verdicts(spark):
     cases = {"https://WWW.a.ORG/x?q": ("www.a.org", "/x", "org/", "allow"),
              "http://a.example.org/es/1": ("a.example.org", "/es/1", "example.org/es/", "block"),
