@@ -3,7 +3,7 @@
 Every page is cut into blocks of text, each with the path of containers around
 it, such as ``body/div.post-#/article``; digits are generalised, so that pages
 of one template share their paths.  A page votes for the container that holds
-most of its running text.  The path with most votes on a host is then used for
+most of its running text, or for one around it that adds to the article.  The path with most votes on a host is then used for
 all of its pages; a page that has no text there uses its own best container.
 """
 
@@ -134,14 +134,42 @@ def _around_article(blocks: list) -> set[int]:
 
 def best_path(blocks: list[tuple[tuple[str, ...], str, int]]) -> str | None:
     """The container with the highest score.  A block counts for its container
-    by its characters outside links, and half as much for the one around it."""
+    by its characters outside links, and half as much for the one around it.
+    Containers around the best one replace it if they add running text."""
     scores: dict[tuple[str, ...], float] = {}
     for path, text, linked in blocks:
         weight = len(text) - 2 * linked
         scores[path] = scores.get(path, 0) + weight
         if path:
             scores[path[:-1]] = scores.get(path[:-1], 0) + weight / 2
-    return "/".join(max(scores, key=scores.get)) if scores else None
+    return "/".join(_with_surroundings(blocks, max(scores, key=scores.get))) if scores else None
+
+
+def _named(path: tuple[str, ...], *tags: str) -> bool:
+    return any(label.split(".")[0] in tags for label in path)
+
+
+def _with_surroundings(blocks: list[tuple[tuple[str, ...], str, int]], best: tuple[str, ...]) -> tuple[str, ...]:
+    """The widest container around ``best`` that adds running text.
+
+    Within an article any such text counts; elsewhere it must outweigh the links
+    that come with it.  Around an article or main element, only text in others
+    of them is running text.
+    """
+    start = best
+    for n in range(len(start) - 1, -1, -1):
+        outer = start[:n]
+        named = _named(best, "article", "main")
+        running = other = 0
+        for path, text, linked in blocks:
+            if path[:n] == outer and path[:len(best)] != best:
+                if 2 * linked < len(text) and (not named or _named(path, "article", "main")):
+                    running += len(text)
+                else:
+                    other += len(text)
+        if running > (0 if _named(outer, "article") else other):
+            best = outer
+    return best
 
 
 def main_text(page: str | None, path: str | None = None) -> str:

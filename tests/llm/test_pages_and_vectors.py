@@ -37,6 +37,17 @@ def test_wrappers_named_like_asides_keep_their_article():
         assert html_extraction.main_text(page) == whole, page
 
 
+def test_text_beside_the_largest_container_is_kept():
+    body = "<p>" + "Words of the body that go on for a while. " * 5 + "</p>"
+    rest = "<div class='bottom'>All rights reserved</div>"
+    for page in (f"<body><article><h1>Title</h1><p>Lead</p><div class='body'>{body}</div></article>{rest}",
+                 f"<body><main><h1>Title</h1><p>Lead</p><article><div class='body'>{body}</div></article></main>{rest}",
+                 f"<body><main><section class='a'><h1>Title</h1><p>Lead</p></section><section class='b'>{body}</section>"
+                 f"</main>{rest}", f"<div><h1>Title</h1><p>Lead</p><div><div>{body}</div></div></div>"):
+        text = html_extraction.main_text(page)
+        assert text.startswith("Title\n\nLead\n\nWords") and text.endswith("a while."), page
+
+
 def test_verdicts(spark):
     cases = {"https://WWW.a.ORG/x?q": ("www.a.org", "/x", "org/", "allow"),
              "http://a.example.org/es/1": ("a.example.org", "/es/1", "example.org/es/", "block"),
