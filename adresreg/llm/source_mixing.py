@@ -22,6 +22,7 @@ from adresreg.llm.tables import read_table, store_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK = 32             # words in a block
+LONG_BLOCK = 1024      # the same where the texts are trained on, so that they stay in one piece
 SHARD = 65_536         # slots in a shard
 PARTS = 4096           # pieces into which the documents of a source are dealt before they are packed
 WEIGHTS = (5, 2, 1)    # of the sources in code point order, repeating
@@ -118,14 +119,15 @@ def _fill_shards(slots: np.ndarray, blocks: np.ndarray, shards: int, seed: int):
     return run
 
 
-def mix_sources(docs: DataFrame, seed: int = 1, row: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+def mix_sources(docs: DataFrame, seed: int = 1, row: str | None = None, block_words: int = BLOCK) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The mix of all ``docs``: (rows, pieces, slots).
 
     ``rows`` has every document with a row number (row), its source's rank,
     size and target.  ``pieces`` says which words of it lie in which block:
     (row, rank, block, first, words).  ``slots`` is the mix: (shard, place,
     rank, block).  A null text has no words; null is a source of its own.
-    ``row`` names a column that numbers the documents already.
+    ``row`` names a column that numbers the documents already.  A source with
+    words fills one slot at least.
     """
     spark = docs.sparkSession
     sized = store_table(
@@ -137,8 +139,8 @@ def mix_sources(docs: DataFrame, seed: int = 1, row: str | None = None) -> tuple
     sources = sorted((f.source is None, f.source or "", f.words) for f in found)
     sizes = [s[2] for s in sources]
     targets = source_targets(sizes)
-    blocks = np.array([-(-n // BLOCK) for n in sizes], np.int64)
-    slots = np.array([min(round(t / n * b), MOST * b) if n else 0 for t, n, b in zip(targets, sizes, blocks)], np.int64)
+    blocks = np.array([-(-n // block_words) for n in sizes], np.int64)
+    slots = np.array([min(max(1, round(t / n * b)), MOST * b) if n else 0 for t, n, b in zip(targets, sizes, blocks)], np.int64)
 
     ranks = spark.createDataFrame(
         [(None if s[0] else s[1], k, s[2], t) for k, (s, t) in enumerate(zip(sources, targets))],
@@ -155,10 +157,10 @@ def mix_sources(docs: DataFrame, seed: int = 1, row: str | None = None) -> tuple
     block = F.col("block")
     end = F.col("start") + F.col("size")
     pieces = (rows.filter("size > 0")
-              .withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / BLOCK), F.floor((end - 1) / BLOCK))))
-              .withColumn("from", F.greatest("start", block * BLOCK))
+              .withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))))
+              .withColumn("from", F.greatest("start", block * block_words))
               .select("row", "rank", "block", (F.col("from") - F.col("start")).alias("first"),
-                      (F.least(end, (block + 1) * BLOCK) - F.col("from")).alias("words")))
+                      (F.least(end, (block + 1) * block_words) - F.col("from")).alias("words")))
     shards = -(-int(slots.sum()) // SHARD)
     # As a table its size is known, so the planner won't broadcast it.
     filled = store_table(spark.range(0, shards, 1, max(1, shards)).mapInArrow(
@@ -195,15 +197,16 @@ def cut_words(text: str, taken: list[tuple[int, int]]) -> str:
     return "\n".join(text[places[a][0]:places[b - 1][1]] for a, b in runs)
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, block_words: int = BLOCK) -> DataFrame:
     """The mix as documents, with the columns of ``docs``.
 
     A document appears once with the blocks that the mix takes, and again with
     those that it takes a second time.  Documents without any such block, and
-    those without words, are left out.
+    those without words, are left out.  The longer the blocks, the more documents
+    are taken whole.
     """
     numbered = store_table(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    rows, pieces, slots = mix_sources(numbered, row="_row")
+    rows, pieces, slots = mix_sources(numbered, row="_row", block_words=block_words)
     copies = (_taken_pieces(pieces, slots).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("times"))))
               .groupBy("row", "_copy").agg(F.sum("words").alias("_words"), F.collect_list(F.struct("first", "words")).alias("_runs"))
               .join(rows.select("row", F.col("size").alias("_size")), "row")

@@ -30,7 +30,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each source's text as often as its weight asks for."""
-    return source_mixing.mixed_documents(docs)
+    return source_mixing.mixed_documents(docs, source_mixing.LONG_BLOCK)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
