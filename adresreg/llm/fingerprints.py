@@ -7,8 +7,9 @@ one is an addition or subtraction.
 
 The first lanes are a digest of the paragraph, so that different multisets of
 paragraphs differ.  The others count the paragraph's 16-byte windows with
-random signs: the squared length of two fingerprints' difference estimates how
-many windows the documents do not share.  A window that occurs over 32,767
+random signs, and in short paragraphs, which have few or none of those, also the
+3-byte windows: the squared length of two fingerprints' difference estimates how
+many windows the documents do not share.  Only empty paragraphs have no window.  A window that occurs over 32,767
 times in a document wraps around and distorts the estimate, not the equality.
 """
 
@@ -29,6 +30,28 @@ from adresreg.llm.tables import read_table
 DIGEST = 16    # lanes that tell paragraphs apart
 COUNTS = 256   # lanes that measure likeness
 WINDOW = 16
+SHORT = 32     # bytes from which on a line has enough windows
+
+
+def _signed_counts(mixed: np.ndarray) -> np.ndarray:
+    bins = np.bincount((mixed >> np.uint64(55)).astype(np.int64), minlength=2 * COUNTS)
+    return bins[::2] - bins[1::2]
+
+
+def _short_line_counts(data: bytes) -> np.ndarray:
+    """Signed counts of the 3 bytes up to each byte of short lines; line breaks
+    stand for bytes before the line."""
+    text = np.frombuffer(data, np.uint8)
+    lengths = np.diff(np.concatenate([[-1], np.flatnonzero(text == 10), [len(text)]])) - 1
+    if not np.any((lengths > 0) & (lengths < SHORT)):
+        return np.zeros(COUNTS, np.int64)
+    at = np.flatnonzero(np.repeat(lengths < SHORT, lengths + 1)[:-1] & (text != 10))
+    padded = np.concatenate([np.full(2, 10, np.uint8), text]).astype(np.uint64)
+    first, second, third = padded[at], padded[at + 1], padded[at + 2]
+    first[second == 10] = 10
+    words = first << np.uint64(16) | second << np.uint64(8) | third
+    mixed = (words + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    return _signed_counts((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93))
 
 
 def _window_counts(data: bytes) -> np.ndarray:
@@ -45,8 +68,7 @@ def _window_counts(data: bytes) -> np.ndarray:
     if lines[-1]:
         before = np.concatenate([[0], lines[:size - 1]])
         mixed = mixed[lines[WINDOW - 1:] == before]
-    bins = np.bincount((mixed >> np.uint64(55)).astype(np.int64), minlength=2 * COUNTS)
-    return bins[::2] - bins[1::2]
+    return _signed_counts(mixed)
 
 
 def fingerprint(text: str) -> np.ndarray:
@@ -59,7 +81,7 @@ def sum_lines(lines: str) -> np.ndarray:
     data = lines.encode()
     digests = b"".join(xxhash.xxh3_128_digest(p) + xxhash.xxh3_128_digest(p, 1) for p in data.split(b"\n"))
     exact = np.frombuffer(digests, "<u2").reshape(-1, DIGEST).sum(axis=0)
-    return np.concatenate([exact, _window_counts(data)]).astype(np.uint16)
+    return np.concatenate([exact, _window_counts(data) + _short_line_counts(data)]).astype(np.uint16)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
