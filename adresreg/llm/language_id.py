@@ -11,7 +11,6 @@ matrix product.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,18 +19,22 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adresreg.llm.tables import read_table
+from adresreg.llm.tables import in_small_batches, read_table
 
 BITS = 13                 # sequences are hashed to 2**13 places
 SAMPLE = 400              # about so many documents of each language are learned from
 LANDMARKS = 40            # of each language
 RIDGE = 0.1
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII letters in lower case, other ASCII characters as spaces, the rest as it is.
 FOLD = bytes(c if c > 127 else ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(256))
 
 
+def has_letter(text: str) -> bool:
+    """Whether ``text`` has a letter; figures such as 2, ½ or ² are none."""
+    return any(map(str.isalpha, text))
+
+
 def spectrum(text: str) -> np.ndarray:
     """Indicator of the byte sequences of length 1 to 3 in ``text``."""
     data = np.frombuffer(b" " + b" ".join(text.encode().translate(FOLD).split()) + b" ", np.uint8).astype(np.uint32)
@@ -102,7 +105,7 @@ def predicted_language(text: Column, model: LanguageModel | None) -> Column:
     def predict(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in parts:
             lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-            real = np.array([k for k, t in enumerate(texts) if model and t is not None and LETTER.search(t)], int)
+            real = np.array([k for k, t in enumerate(texts) if model and t is not None and has_letter(t)], int)
             for at in range(0, len(real), 256):
                 some = real[at:at + 256]
                 scores = model.score(np.array([spectrum(texts.iloc[k]) for k in some]))
@@ -128,8 +131,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_known_languages(docs: DataFrame, least: float = 0.1) -> DataFrame:
     """``docs`` without those that have no language or score under ``least``;
-    ``lang`` becomes the predicted language."""
+    ``lang`` becomes the predicted language.  Null texts and those without
+    letters have no language, so they go."""
+    docs = in_small_batches(docs)
     model = learn_languages(docs.filter(~held_out()))
-    found = docs.withColumn("_found", predicted_language(F.col("text"), model))
-    return (found.filter((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= least))
-            .withColumn("lang", F.col("_found.lang")).select(*docs.columns))
+    found = docs.select(F.struct("*").alias("row"), predicted_language(F.col("text"), model).alias("found"))
+    return (found.filter((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= least))
+            .select(*(F.col("found.lang" if name == "lang" else f"row.`{name}`").alias(name) for name in docs.columns)))

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adresreg.llm.components import connected_components
@@ -125,12 +125,12 @@ def band_rows(percent: int) -> int:
 
 
 def _sketch_batches(width: int):
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()),
+    schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()),
                         ("set_key", pa.binary()), ("registers", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch.column(0), batch.column(1)
+            ids, texts, text_keys = batch.columns
             keys, rows, sizes = [], [], []
             slab: list[np.ndarray] = []
             held = 0
@@ -154,7 +154,7 @@ def _sketch_batches(width: int):
                     held = 0
             close()
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(rows, pa.binary())],
+                [ids, text_keys, pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(rows, pa.binary())],
                 schema=schema)
         _word_hashes.clear()  # the process may go on to other work
 
@@ -218,9 +218,9 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, width: int, percent:
     """
     def compare(placed: DataFrame, other: str) -> DataFrame:
         return store_table(
-            placed.select("doc_id", "component", "family", "registers", "side",
+            placed.select("doc_id", "text_key", "component", "family", "registers", "side",
                           F.least("side", other).alias("low"), F.greatest("side", other).alias("high"))
-            .join(texts, "doc_id").groupBy("component", "low", "high")
+            .join(texts, ["doc_id", "text_key"]).groupBy("component", "low", "high")
             .applyInArrow(_confirm_group(width, percent), "a long, b long"), "confirmed")
 
     def with_families(found: DataFrame) -> DataFrame:
@@ -247,24 +247,21 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, width: int, percent:
     return links.union(compare(pairs, "other"))
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
+def _text_key(docs: DataFrame) -> Column:
+    return F.xxhash64(docs["text"].cast("string"))
 
-    Documents are linked when their shingle sets' Jaccard similarity is at
-    least ``percent`` / 100.  ``component_id`` is the smallest doc_id that
-    links reach, the document's own included; only that document is kept.
-    Null, empty and blank texts have no shingles and stay alone.  A null
-    doc_id can't be named as a partner: its row has a null component and is
-    kept.  Rows that repeat a doc_id are returned as often as they came.
-    """
-    rows = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+def _decisions(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(doc_id, text_key, n_shingles, component_id, kept) for every row of ``docs``."""
+    rows = in_small_batches(docs).select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"),
+                                         _text_key(docs).alias("text_key"))
     sketches = store_table(
-        rows.mapInArrow(_sketch_batches(width), "doc_id long, n_shingles long, set_key binary, registers binary"),
-        "sketches")
+        rows.mapInArrow(_sketch_batches(width),
+                        "doc_id long, text_key long, n_shingles long, set_key binary, registers binary"), "sketches")
+    first = F.min_by(F.struct("text_key", "n_shingles", "registers"), F.struct("doc_id", "text_key"))
     classes = store_table(
         sketches.filter("doc_id is not null and set_key is not null").groupBy("set_key")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"),
-             F.first("registers").alias("registers")), "classes")
+        .agg(F.min("doc_id").alias("doc_id"), first.alias("first")).select("set_key", "doc_id", "first.*"), "classes")
 
     size = band_rows(percent)
     bands = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // size - 1)),
@@ -277,9 +274,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     stars = banded.join(hubs, "band").groupBy("doc_id").agg(F.min("hub").alias("b"), F.collect_set("hub").alias("hubs"))
     candidates = stars.select(F.explode(F.array_append("hubs", F.col("doc_id"))).alias("a"), "b").filter("a != b")
     groups = connected_components(candidates)
-    members = groups.join(classes, groups.node == classes.doc_id).select(
-        "doc_id", "component", "n_shingles", "registers")
-    texts = rows.join(members.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id", "text"])
+    members = store_table(groups.join(classes, groups.node == classes.doc_id).select(
+        "doc_id", "text_key", "component", "n_shingles", "registers"), "members")
+    # The texts move once, by a plan that stays the same however many candidates
+    # there are; every comparison then reads the candidates' own.
+    texts = store_table(
+        rows.hint("merge").join(members.select("doc_id", "text_key").distinct(), ["doc_id", "text_key"])
+        .groupBy("doc_id", "text_key").agg(F.first("text").alias("text")), "candidate-texts")
     linked = connected_components(_confirmed_links(members, texts, width, percent))
 
     found = store_table(
@@ -287,15 +288,41 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .select("set_key", F.coalesce("component", "doc_id").alias("component")), "found")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return (sketches.drop("registers").join(found, "set_key", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"))
+            .select("doc_id", "text_key", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
+
+    Documents are linked when their shingle sets' Jaccard similarity is at
+    least ``percent`` / 100.  ``component_id`` is the smallest doc_id that
+    links reach, the document's own included; only that document is kept.
+    Null, empty and blank texts have no shingles and stay alone.  A null
+    doc_id can't be named as a partner: its row has a null component and is
+    kept.  Rows that repeat a doc_id are returned as often as they came.
+    """
+    return _decisions(docs, width, percent).drop("text_key")
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of every group, the one with the smallest
-    doc_id.  Exact copies of a row that repeat its doc_id count as one."""
-    dropped = store_table(near_duplicates(docs, width, percent).filter("not kept").select("doc_id").distinct(), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    doc_id.  Rows that share a doc_id but not the text are decided one by one;
+    of rows equal in both, one stays."""
+    decided = (_decisions(docs, width, percent).filter("doc_id is not null").groupBy("doc_id", "text_key")
+               .agg(F.first("kept").alias("kept"), F.count("*").alias("n")))
+    special = store_table(decided.filter("not kept or n > 1").select(
+        F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "kept"), "dropped")
+
+    def same(rows: DataFrame) -> Column:
+        return (docs["doc_id"] == rows["id"]) & (_text_key(docs) == rows["key"])
+
+    single = docs.join(special, same(special), "left_anti")
+    repeated = special.filter("kept")
+    if repeated.isEmpty():
+        return single
+    copies = docs.join(repeated, same(repeated), "left_semi").select(F.struct("*").alias("row"), "doc_id", _text_key(docs).alias("key"))
+    return single.union(copies.dropDuplicates(["doc_id", "key"]).select("row.*"))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,8 +13,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def in_small_batches(df: DataFrame) -> DataFrame:
     """``df``, for a step that hands its texts to Python.  Texts can be long,
-    so the session then sends 1,000 rows at a time, not Spark's 10,000."""
+    so the session then sends 1,000 rows or 4 MB at a time, not Spark's 10,000 or 64 MB."""
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
     return df
 
 
