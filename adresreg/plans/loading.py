@@ -46,18 +46,25 @@ def screen(delivery: DataFrame, stored: DataFrame) -> DataFrame:
 def load_delivery(store: Store, file_id: int, files: Mapping[str, str | None], fmt: str = "json") -> DataFrame:
     """Append delivery ``file_id`` to every register table, quarantining
     malformed rows with their reason.  A delivery already loaded is not
-    appended again; its recorded report is returned."""
+    appended again; its recorded report is returned.
+
+    A load that stopped before its report starts again from the tables as they
+    were before it, so nothing is appended, quarantined or reported twice."""
     spark = store.spark
     loads = store.read_log("loads", REPORT_SCHEMA)
     if loads.filter(F.col("file_id") == file_id).limit(1).count():
         return loads.filter(F.col("file_id") == file_id)
+    note = f"loaded {file_id}"
+
     def load_table(name):
-        stored = store.table(name)
+        stored = store.table_before(name, note)
         tagged = screen(read_delivery(spark, name, files.get(name), fmt), stored)
         tagged = store.publish(f"_screened_{name}", tagged, note=f"delivery {file_id}")
         bad = tagged.filter(F.col("reason").isNotNull())
-        store.append_log(f"quarantine_{name}", bad.withColumn("quarantined_for", F.lit(file_id)))
-        table = store.append(name, tagged.filter(F.col("reason").isNull()), note=f"loaded {file_id}")
+        bad = bad.withColumn("quarantined_for", F.lit(file_id))
+        if store.read_log(f"quarantine_{name}", bad.schema).filter(F.col("quarantined_for") == file_id).isEmpty():
+            store.append_log(f"quarantine_{name}", bad)
+        table = store.append(name, tagged.filter(F.col("reason").isNull()), note=note, before=note)
         a, q = tagged.agg(F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).alias("a"),
                           F.sum(F.when(F.col("reason").isNotNull(), 1).otherwise(0)).alias("q")).collect()[0]
         n, m = table.agg(F.count(F.lit(1)), F.coalesce(F.max("gid"), F.lit(0))).collect()[0]

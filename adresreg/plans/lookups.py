@@ -13,6 +13,7 @@ from adresreg.operators import addresses as A
 from adresreg.operators import current as CUR
 from adresreg.functions.text import words
 from adresreg.operators import spatial as S
+from adresreg.operators.text_index import rows_with_words, word_blocks
 from adresreg.plans.addresses import address_list, geocode_addresses
 from adresreg.plans.common import open_store, read
 from adresreg.plans.gazetteer import postcode4_points, postcode6_points, street_points
@@ -61,15 +62,30 @@ def lookup_by_name(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
             .select("name", "street_gid", "provincie", "gemeente", "woonplaats", "x", "y"))
 
 
+def address_word_index(store: Store) -> DataFrame:
+    """The word index of the address list that ``store`` last published; built
+    when that list has none yet."""
+    note = f"words of version {store.latest('adres').version}"
+    built = store.latest("adres_words")
+    if built is None or built.note != note:
+        return store.publish("adres_words", word_blocks(store.table("adres").select("gid", "tokens")), note=note)
+    return store.table("adres_words")
+
+
 def search_addresses(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                      terms: Sequence[str] = ("Kerkstraat", "1"), store: Store | str | None = None) -> DataFrame:
-    """Address-list rows whose tokens contain every word of ``terms``."""
-    # The terms are split as the labels were; a row-local test, without a shuffle.
-    wanted = F.array_distinct(words(F.lit(" ".join(terms))))
-    adr = published(spark, data_dir, "adres", address_list, as_of, store)
-    has_all = (F.size(wanted) > 0) & F.forall(wanted, lambda w: F.exists(F.col("tokens"), lambda t: t["token"] == w))
-    return adr.filter(F.coalesce(has_all, F.lit(False))).select("gid", "label", "openbareruimtenaam",
-                                                                  "woonplaatsnaam", "postcode")
+    """Address-list rows whose tokens contain every word of ``terms``.
+
+    A store that holds the list also keeps its word index, so later searches
+    read the blocks of their words and the rows found."""
+    # The terms are split as the labels were.
+    wanted = spark.range(1).select(F.array_distinct(words(F.lit(" ".join(terms))))).first()[0]
+    st = open_store(spark, data_dir, store, "adres")
+    adr = published(spark, data_dir, "adres", address_list, as_of, st).select(
+        "gid", "label", "openbareruimtenaam", "woonplaatsnaam", "postcode")
+    if not wanted:
+        return adr.limit(0)
+    return adr.join(rows_with_words(address_word_index(st), wanted), "gid", "left_semi")
 
 
 def within_box(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, store: Store | str | None = None) -> DataFrame:
