@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import html as markup
 import re
+from collections import Counter
+from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,8 @@ from adresreg.llm.url_filter import url_part
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|textarea|iframe|svg|math|object|select|button)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<svg\b[^>]*+(?<=/)>"
+    r"|<(script|style|title|noscript|template|textarea|iframe|svg|object|select|button)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+)>"
     r"|<[a-z/!?][^>]*+>", re.I | re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -55,23 +58,58 @@ def marks_aside(names: str, in_article: bool) -> bool:
     return False
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """(path, text, characters in links) of every block that may be article.
+@dataclass
+class Tree:
+    """Elements that hold text, numbered so that parents come before their
+    children.  Number 0 is the page itself and its own parent."""
+
+    parent: list[int] = field(default_factory=lambda: [0])
+    tag: list[str] = field(default_factory=lambda: [""])
+    label: list[str] = field(default_factory=lambda: [""])
+    aside: list[bool] = field(default_factory=lambda: [False])
+
+    def add(self, parent: int, tag: str, label: str, aside: bool = False) -> int:
+        for values, value in ((self.parent, parent), (self.tag, tag), (self.label, label), (self.aside, aside)):
+            values.append(value)
+        return len(self.tag) - 1
+
+    def sums(self, own: list[int]) -> list[int]:
+        """``own`` of every element and all within it."""
+        total = own.copy()
+        for k in range(len(total) - 1, 0, -1):
+            total[self.parent[k]] += total[k]
+        return total
+
+    def path(self, element: int) -> list[int]:
+        """The elements from below the page down to ``element``."""
+        found = []
+        while element:
+            found.append(element)
+            element = self.parent[element]
+        return found[::-1]
+
+
+Block = tuple[int, str, int]  # its element, text, and characters in links
+
+
+def text_blocks(page: str) -> tuple[Tree, list[Block]]:
+    """The page's containers and every block of text that may be article.
 
     Asides are left out, but not one around the page's main element, its
     longest article or, if it has neither, most of its running text; nor a form
-    around most of the text.
+    around most of the text.  The containers returned are those of all
+    elements with the same labels, so that a page's equal sections count together.
     """
-    found, buffer, linked = [], [], 0
-    stack: list[tuple[str, str, int, bool]] = []  # open containers and asides: tag, label, number, aside
-    number = 0
+    tree, found, buffer, linked = Tree(), [], [], 0
+    stack = [0]  # open containers and asides
+    opened: Counter[str] = Counter()  # by tag
     in_link = False
 
     def close_block():
         nonlocal linked
         text = " ".join("".join(buffer).split())
         if text:
-            found.append((tuple(stack), text, linked))
+            found.append((stack[-1], text, linked))
         buffer.clear()
         linked = 0
 
@@ -82,6 +120,11 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             buffer.append(text)
             linked += len(text) if in_link else 0
 
+    def leave() -> str:
+        tag = tree.tag[stack.pop()]
+        opened[tag] -= 1
+        return tag
+
     at = 0
     for token in TOKEN.finditer(page):
         add(page[at:token.start()])
@@ -95,97 +138,136 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             continue
         close_block()
         if token[2]:
-            if any(x[0] == tag for x in stack):
-                while stack.pop()[0] != tag:
+            if opened[tag]:
+                while leave() != tag:
                     pass
             continue
-        if stack and stack[-1][0] in ("p", "li") and (stack[-1][0] == "p" or tag == "li"):
-            stack.pop()  # its end tag was left out
+        last = tree.tag[stack[-1]]
+        if last == "p" or last == tag == "li":
+            leave()  # its end tag was left out
         names = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(token[4])} if token[4] else {}
-        in_article = any(x[0] in ("article", "main") for x in stack)
+        in_article = opened["article"] or opened["main"]
         aside = tag in ASIDE or (tag == "header" and not in_article) or (
             tag not in ("html", "body", "article", "main") and marks_aside(" ".join(names.values()), in_article))
         if (aside or tag in CONTAINERS) and tag not in VOID:
-            classes = ".".join(re.sub(r"\d+", "#", names.get("class", "")).split())
-            number += 1
-            stack.append((tag, f"{tag}.{classes}" if classes else tag, number, aside))
+            classes = ".".join(re.sub(r"\d+", "#", names.get("class", "")).replace("/", "|").split())
+            stack.append(tree.add(stack[-1], tag, f"{tag}.{classes}" if classes else tag, bool(aside)))
+            opened[tag] += 1
     add(page[at:])
     close_block()
-    kept = _around_article(found)
-    return [(tuple(x[1] for x in path), text, linked) for path, text, linked in found
-            if not any(x[3] and x[2] not in kept for x in path)]
-
-
-def _around_article(blocks: list) -> set[int]:
-    """The numbers of the elements around the page's article."""
-    sizes: dict[tuple, int] = {}  # running text of every element, by its path
-    for path, text, linked in blocks:
-        for n in range(1, len(path) + 1):
-            sizes[path[:n]] = sizes.get(path[:n], 0) + max(0, len(text) - 2 * linked)
-    total = sum(max(0, len(text) - 2 * linked) for _, text, linked in blocks)
-    most = {path[-1] for path, size in sizes.items() if 2 * size > total}
+    return _by_label(tree, found)
+
+
+def _running(blocks: list[Block], size: int) -> list[int]:
+    """Characters of running text of each of ``size`` elements by itself."""
+    own = [0] * size
+    for element, text, linked in blocks:
+        own[element] += max(0, len(text) - 2 * linked)
+    return own
+
+
+def _by_label(tree: Tree, blocks: list[Block]) -> tuple[Tree, list[Block]]:
+    """The blocks outside asides, in a tree of the distinct paths of labels."""
+    kept = _around_article(tree, blocks)
+    merged, known = Tree(), {}
+    place: list[int | None] = [0]  # in the merged tree; None within an aside
+    for k in range(1, len(tree.tag)):
+        outer = place[tree.parent[k]]
+        if outer is None or (tree.aside[k] and k not in kept):
+            place.append(None)
+            continue
+        step = (outer, tree.label[k])
+        if step not in known:
+            known[step] = merged.add(outer, tree.tag[k], tree.label[k])
+        place.append(known[step])
+    return merged, [(place[e], text, linked) for e, text, linked in blocks if place[e] is not None]
+
+
+def _around_article(tree: Tree, blocks: list[Block]) -> set[int]:
+    """The elements around the page's article."""
+    sizes = tree.sums(_running(blocks, len(tree.tag)))
+    texts = [0] * len(sizes)
+    for element, _, _ in blocks:
+        texts[element] = 1
+    texts = tree.sums(texts)
+    asides = [0]
+    for k in range(1, len(sizes)):
+        asides.append(asides[tree.parent[k]] + tree.aside[k])
+    most = {k for k in range(1, len(sizes)) if 2 * sizes[k] > sizes[0]}
     for tag in ("main", "article"):
-        named = [path for path in sizes if path[-1][0] == tag]
+        named = [k for k in range(1, len(sizes)) if tree.tag[k] == tag and texts[k]]
         if named:  # those in fewer asides first, as comments and teasers can be articles too
-            best = max(named, key=lambda path: (-sum(x[3] for x in path), sizes[path]))
-            return {x[2] for x in best} | {x[2] for x in most if x[0] == "form"}
-    return {x[2] for x in most}
+            best = max(named, key=lambda k: (-asides[k], sizes[k]))
+            return {*tree.path(best), *(k for k in most if tree.tag[k] == "form")}
+    return most
 
 
-def best_path(blocks: list[tuple[tuple[str, ...], str, int]]) -> str | None:
+def best_path(tree: Tree, blocks: list[Block]) -> str | None:
     """The container with the highest score.  A block counts for its container
     by its characters outside links, and half as much for the one around it.
     Containers around the best one replace it if they add running text."""
-    scores: dict[tuple[str, ...], float] = {}
-    for path, text, linked in blocks:
+    scores: dict[int, float] = {}
+    for element, text, linked in blocks:
         weight = len(text) - 2 * linked
-        scores[path] = scores.get(path, 0) + weight
-        if path:
-            scores[path[:-1]] = scores.get(path[:-1], 0) + weight / 2
-    return "/".join(_with_surroundings(blocks, max(scores, key=scores.get))) if scores else None
+        scores[element] = scores.get(element, 0) + weight
+        if element:
+            outer = tree.parent[element]
+            scores[outer] = scores.get(outer, 0) + weight / 2
+    if not scores:
+        return None
+    return "/".join(tree.label[k] for k in tree.path(_with_surroundings(tree, blocks, max(scores, key=scores.get))))
 
 
-def _named(path: tuple[str, ...], *tags: str) -> bool:
-    return any(label.split(".")[0] in tags for label in path)
-
-
-def _with_surroundings(blocks: list[tuple[tuple[str, ...], str, int]], best: tuple[str, ...]) -> tuple[str, ...]:
+def _with_surroundings(tree: Tree, blocks: list[Block], best: int) -> int:
     """The widest container around ``best`` that adds running text.
 
     Within an article any such text counts; elsewhere it must outweigh the links
     that come with it.  Around an article or main element, only text in others
     of them is running text.
     """
-    start = best
-    for n in range(len(start) - 1, -1, -1):
-        outer = start[:n]
-        named = _named(best, "article", "main")
-        running = other = 0
-        for path, text, linked in blocks:
-            if path[:n] == outer and path[:len(best)] != best:
-                if 2 * linked < len(text) and (not named or _named(path, "article", "main")):
-                    running += len(text)
-                else:
-                    other += len(text)
-        if running > (0 if _named(outer, "article") else other):
+    named, article = [False], [False]
+    for k in range(1, len(tree.tag)):
+        article.append(article[tree.parent[k]] or tree.tag[k] == "article")
+        named.append(named[tree.parent[k]] or tree.tag[k] in ("article", "main"))
+    whole, running, running_named = ([0] * len(named) for _ in range(3))
+    for element, text, linked in blocks:
+        whole[element] += len(text)
+        if 2 * linked < len(text):
+            running[element] += len(text)
+            running_named[element] += len(text) if named[element] else 0
+    whole, running, running_named = map(tree.sums, (whole, running, running_named))
+    outer = best
+    while outer:
+        outer = tree.parent[outer]
+        counted = running_named if named[best] else running
+        more = counted[outer] - counted[best]
+        if more > (0 if article[outer] else whole[outer] - whole[best] - more):
             best = outer
     return best
 
 
 def main_text(page: str | None, path: str | None = None) -> str:
     """The blocks under ``path``, or else under the page's best container."""
-    blocks = text_blocks(page or "")
-    for chosen in (path, best_path(blocks)):
-        if chosen is not None:
-            texts = [t for p, t, _ in blocks if f"{'/'.join(p)}/".startswith(f"{chosen}/") or not chosen]
-            if texts:
-                return "\n\n".join(texts)
+    tree, blocks = text_blocks(page or "")
+    for chosen in (path, best_path(tree, blocks)):
+        if chosen is None:
+            continue
+        labels = chosen.split("/") if chosen else []
+        met = [0]  # how many of the labels the path to an element begins with; it is under them once all are met
+        for k in range(1, len(tree.tag)):
+            outer = met[tree.parent[k]]
+            if outer is not None and outer < len(labels):
+                outer = outer + 1 if tree.label[k] == labels[outer] else None
+            met.append(outer)
+        texts = [text for element, text, _ in blocks if met[element] == len(labels)]
+        if texts:
+            return "\n\n".join(texts)
     return ""
 
 
 @F.pandas_udf(StringType())
 def page_vote(pages: pd.Series) -> pd.Series:
-    return pages.map(lambda page: best_path(text_blocks(page or "")))
+    return pages.map(lambda page: best_path(*text_blocks(page or "")))
 
 
 @F.pandas_udf(StringType())

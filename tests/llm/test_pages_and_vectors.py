@@ -1,6 +1,7 @@
 """Operators on web pages and on vectors; all pages and URLs are made up here."""
 
 import math
+import time
 
 from adresreg.llm import html_extraction, top_k_search, url_filter
 
@@ -48,6 +49,17 @@ def test_text_beside_the_largest_container_is_kept():
         assert text.startswith("Title\n\nLead\n\nWords") and text.endswith("a while."), page
 
 
+def test_formulas_and_drawings():
+    page = "<article><p>a <math><mi>x</mi></math> b<svg/> c<svg width=1><text>no</text></svg> d</article>"
+    assert html_extraction.main_text(page) == "a x b c d"
+
+
+def test_deeply_nested_elements():
+    start = time.perf_counter()
+    assert html_extraction.main_text("<div>word" * 20_000) == "\n\n".join(["word"] * 20_000)
+    assert time.perf_counter() - start < 10
+
+
 def test_verdicts(spark):
     cases = {"https://WWW.a.ORG/x?q": ("www.a.org", "/x", "org/", "allow"),
              "http://a.example.org/es/1": ("a.example.org", "/es/1", "example.org/es/", "block"),
