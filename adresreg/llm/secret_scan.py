@@ -41,12 +41,9 @@ CLASSES = (
     ("digits and letters of one case", r"^", 3.4),
 )
 UUID = r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-# Identifiers and placeholders that look random or long but aren't secret.
-ALLOWED = (
-    rf"^{UUID}$",
-    r"(?i)(example|placeholder|changeme|xxxx|abcdef0123|0123456789)",
-    r"^[/_=+-]+$",
-)
+# Placeholders that look random or long but aren't secret.
+PLACEHOLDER = r"(?i)(example|placeholder|changeme|x{4,}|abcdef0123(456789)?|0123456789)"
+SEPARATOR = "[/_=+-]"
 # Candidates that may consist of words: paths, and those without digits, capitals or small letters.
 WORDY = r"/.*/|^[^0-9]+$|^[^A-Z]+$|^[^a-z]+$"
 # Letter pairs that make up most of a word in English, German, French, Spanish
@@ -57,7 +54,38 @@ PAIRS = """ac ad ai al am an ar as at be ca ce ch ci co ct de di do ea ec ed ee
 COMMON = 0.4   # least share of such pairs in a word
 STRETCH = 256  # characters whose windows are looked at together
 
-SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
+SPAN = "struct<start:int,rank:int,end:int,kind:string>"
+CHUNK = 64
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used;
+    an expression within a loop would be worked out for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _scan(items: Column, carry: Column, out_type: str, step: Callable[[Column, Column], tuple[Column, Column, Column]]) -> Column:
+    """An array of what ``step`` puts out for the ``items`` in order.
+
+    ``step`` turns what is carried along and an item into the next carry, an
+    output and whether to keep it.  Outputs are gathered in chunks, as adding
+    to an array copies it."""
+    def empty(kind: str) -> Column:
+        return F.expr(f"cast(array() as array<{kind}>)")
+
+    def one(state: Column, item: Column) -> Column:
+        following, out, keep = step(state["carry"], item)
+        return F.struct(following.alias("carry"), F.when(keep, F.array_append(state["out"], out)).otherwise(state["out"]).alias("out"))
+
+    def chunk(state: Column, k: Column) -> Column:
+        some = F.aggregate(F.slice(items, k * CHUNK + 1, CHUNK),
+                           F.struct(state["carry"].alias("carry"), empty(out_type).alias("out")), one)
+        return _once(some, lambda found: F.struct(
+            found["carry"].alias("carry"), F.array_append(state["out"], found["out"]).alias("out")))
+
+    chunks = F.when(F.size(items) > 0, F.sequence(F.lit(0), F.floor((F.size(items) - 1) / CHUNK).cast("int")))
+    start = F.struct(carry.alias("carry"), empty(f"array<{out_type}>").alias("out"))
+    return F.coalesce(F.flatten(F.aggregate(chunks, start, chunk, lambda state: state["out"])), empty(out_type))
 
 
 def _spans(found: Column, pieces: Column, kind: str, rank: int, keep: Callable[[Column], Column]) -> Column:
@@ -66,19 +94,18 @@ def _spans(found: Column, pieces: Column, kind: str, rank: int, keep: Callable[[
     ``pieces`` is the text split at the matches, so the lengths of pieces and
     matches add up to every match's position.
     """
-    none = F.expr(f"cast(array() as {SPAN})")
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    def locate(split: Column) -> Column:
+        def add(at: Column, k: Column) -> tuple[Column, Column, Column]:
+            match = F.get(split["found"], k)
+            begin = at + F.length(F.get(split["pieces"], k))
+            end = begin + F.length(match)
+            span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
+            return end, span, keep(match)
 
-    def add(state: Column, k: Column) -> Column:
-        match = F.get(found, k)
-        begin = state["at"] + F.length(F.get(pieces, k))
-        end = begin + F.length(match)
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
-        return F.struct(end.alias("at"), F.when(keep(match), F.array_append(state["spans"], span))
-                        .otherwise(state["spans"]).alias("spans"))
+        return _once(F.sequence(F.lit(0), F.size(split["found"]) - 1), lambda places: _scan(places, F.lit(0), SPAN, add))
 
-    places = F.when(F.size(found) > 0, F.sequence(F.lit(0), F.size(found) - 1))
-    return F.coalesce(F.aggregate(places, start, add, lambda s: s["spans"]), none)
+    return F.when(F.size(found) > 0, _once(F.struct(found.alias("found"), pieces.alias("pieces")), locate)).otherwise(
+        F.expr(f"cast(array() as array<{SPAN}>)"))
 
 
 def _share(count: Column) -> Column:
@@ -112,20 +139,29 @@ def highest_entropy(text: Column, window: int = WINDOW) -> Column:
 
 
 def _without_words(match: Column) -> Column:
-    """A candidate without the UUIDs, numbers and words between its separators."""
+    """A candidate without the numbers and words between its separators."""
     def is_word(part: Column) -> Column:
         pairs = F.regexp_count(F.lower(part), F.lit(f"(?=({'|'.join(PAIRS)}))"))
         return part.rlike("^[0-9]+$") | ((part != "") & (pairs >= COMMON * (F.length(part) - 1)))
 
-    parts = F.split(F.regexp_replace(match, UUID, ""), "[/_=+-]", -1)
+    parts = F.split(match, SEPARATOR, -1)
     return F.array_join(F.filter(parts, lambda part: ~is_word(part)), "/")
 
 
+def _without_allowed(match: Column) -> Column:
+    """A candidate without what the allow-list names.  Only the part between
+    separators that holds a placeholder goes, and of that only the placeholder
+    if the rest is long enough to be a secret itself."""
+    def tidy(part: Column) -> Column:
+        rest = F.regexp_replace(part, PLACEHOLDER, "")
+        return F.when(rest == part, part).when(F.length(rest) >= WINDOW, rest).otherwise("")
+
+    parts = F.split(F.regexp_replace(match, UUID, ""), SEPARATOR, -1)
+    return F.when(match.rlike(f"{UUID}|{PLACEHOLDER}"), F.array_join(F.transform(parts, tidy), "/")).otherwise(match)
+
+
 def _random(match: Column) -> Column:
-    """Whether a candidate is random enough for its class and not allowed."""
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | match.rlike(pattern)
+    """Whether a candidate is random enough for its class, allowed parts aside."""
 
     def reaches(text: Column) -> Column:
         bits = F.lit(None).cast("double")
@@ -137,15 +173,30 @@ def _random(match: Column) -> Column:
             stretches, lambda stretch: highest_entropy(stretch) >= least))).otherwise(False)
 
     # As the only element of an array, a value is worked out once.
-    return ~allowed & F.exists(F.array(F.when(match.rlike(WORDY), _without_words(match)).otherwise(match)), reaches)
+    return F.exists(F.array(_without_allowed(match)), lambda rest: F.exists(
+        F.array(F.when(rest.rlike(WORDY), _without_words(rest)).otherwise(rest)), reaches))
 
 
 def _long_enough(pattern: str, group: int, least: int) -> Callable[[Column], Column]:
     return lambda match: F.length(F.regexp_extract(match, pattern, group) if group else match) >= least
 
 
+def _clear_of_known(spans: Column) -> Column:
+    """Sorted spans without those of random strings that touch a known shape:
+    one that began before, or one that begins later, which a second look from
+    the end finds."""
+    def known(s: Column) -> Column:
+        return s["kind"] != "entropy"
+
+    forward = _scan(spans, F.lit(-1), SPAN, lambda end, s: (
+        F.when(known(s), F.greatest(end, s["end"])).otherwise(end), s, known(s) | (end <= s["start"])))
+    return F.reverse(_once(F.reverse(forward), lambda spans: _scan(spans, F.lit(2**31 - 1), SPAN, lambda start, s: (
+        F.when(known(s), s["start"]).otherwise(start), s, known(s) | (s["end"] <= start)))))
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_spans``: the secrets in every text, in order.
+    """(row, text, known, spans): every row of ``docs``, its text, the matches
+    of known shapes in it and all secrets, both in order.
 
     Null and empty texts have none.  A random string that touches a match of
     a known shape is not reported again.
@@ -155,18 +206,15 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     finders.append(("entropy", CANDIDATE, _random))
     # Matches and pieces are columns of their own, so that they are found once
     # and not again for every match.  Most texts have no match to split at.
-    found = docs.withColumns({f"_found{n}": F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-                              for n, (_, pattern, _) in enumerate(finders)})
-    split = found.withColumns({f"_pieces{n}": F.when(F.size(f"_found{n}") > 0, F.split(text, pattern, -1))
+    found = docs.select(F.struct("*").alias("row"), text.alias("text"), *(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias(f"found{n}") for n, (_, pattern, _) in enumerate(finders)))
+    split = found.withColumns({f"pieces{n}": F.when(F.size(f"found{n}") > 0, F.split("text", pattern, -1))
                                for n, (_, pattern, _) in enumerate(finders)})
-    spans = [_spans(F.col(f"_found{n}"), F.col(f"_pieces{n}"), kind, n, keep)
-             for n, (kind, _, keep) in enumerate(finders)]
-    known = (split.withColumns({"_known": F.concat(*spans[:-1]), "_random": spans[-1]})
-             .drop(*(f"_{part}{n}" for part in ("found", "pieces") for n in range(len(finders)))))
-    further = F.filter("_random", lambda r: ~F.exists(
-        "_known", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])))
-    return (known.withColumn("_spans", F.array_sort(F.concat("_known", further)))
-            .withColumn("_known", F.array_sort("_known")).drop("_random"))
+    spans = [_spans(F.col(f"found{n}"), F.col(f"pieces{n}"), kind, n, keep) for n, (kind, _, keep) in enumerate(finders)]
+    known = split.select("row", "text", F.array_sort(F.concat(*spans[:-1])).alias("known"), spans[-1].alias("random"))
+    every = F.when(F.size("random") == 0, F.col("known")).when(F.size("known") == 0, F.col("random")).otherwise(
+        _once(F.array_sort(F.concat("known", "random")), _clear_of_known))
+    return known.select("row", "text", "known", every.alias("spans"))
 
 
 def _listing(spans: str) -> Column:
@@ -176,29 +224,27 @@ def _listing(spans: str) -> Column:
 def secret_report(docs: DataFrame) -> DataFrame:
     """Per document: matches of each known shape, their digest, and all spans."""
     def number(kind):
-        return F.size(F.filter("_known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return find_secrets(docs.select("doc_id", "text")).select(
-        "doc_id", *(number(p[0]) for p in PATTERNS),
-        F.sha2(_listing("_known"), 256).alias("base_sha256"), _listing("_spans").alias("spans"))
+        "row.doc_id", *(number(p[0]) for p in PATTERNS),
+        F.sha2(_listing("known"), 256).alias("base_sha256"), _listing("spans").alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every found secret replaced by ``mask``; secrets that
     overlap are replaced together.  ``n_chars`` follows the new text."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def cut(state: Column, s: Column) -> Column:
-        fresh = F.concat(state["text"], F.substring(F.col("text"), state["at"] + 1, s["start"] - state["at"]), F.lit(mask))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= state["at"], fresh).otherwise(state["text"]).alias("text"))
-
-    clean = F.aggregate("_spans", start, cut, lambda s: F.concat(
-        s["text"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    found = find_secrets(docs).withColumn("text", F.when(F.size("_spans") > 0, clean).otherwise(F.col("text")))
+    def before(at: Column, s: Column) -> tuple[Column, Column, Column]:
+        kept = F.concat(F.substring(F.col("text"), at + 1, s["start"] - at), F.lit(mask))
+        return F.greatest(at, s["end"]), kept, at <= s["start"]
+
+    clean = F.concat(F.array_join(_scan(F.col("spans"), F.lit(0), "string", before), ""),
+                     F.substring(F.col("text"), F.array_max("spans.end") + 1, F.length("text")))
+    found = find_secrets(docs).select("row", F.when(F.size("spans") > 0, clean).alias("clean"))
+    new = {"text": F.coalesce("clean", "row.text")}
     if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.when(F.size("_spans") > 0, F.length("text")).otherwise(F.col("n_chars")))
-    return found.select(*docs.columns)
+        new["n_chars"] = F.coalesce(F.length("clean"), F.col("row.n_chars"))
+    return found.select(*(new.get(name, F.col(f"row.`{name}`")).alias(name) for name in docs.columns))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
