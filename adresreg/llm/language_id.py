@@ -113,7 +113,8 @@ def predicted_language(text: Column, model: LanguageModel | None) -> Column:
                 score[some] = scores.max(axis=1).clip(0, 1)
             yield pd.DataFrame({"lang": lang, "score": score})
 
-    return predict(text)
+    # Else the optimiser would run it once for a filter on the result and once more for its use.
+    return predict.asNondeterministic()(text)
 
 
 def held_out() -> Column:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from adresreg.llm.components import connected_components
 from adresreg.llm.tables import in_small_batches, read_table, store_table
-from adresreg.llm.words import WordMemory
+from adresreg.llm.words import WordMemory, hand_back
 
 REGISTERS = 256
 BASE = 1.001          # ratio of neighbouring register values
@@ -36,7 +36,7 @@ REACH = 12.0          # values over REACH / set size are not drawn; 1 register i
 MISS = 1e-5           # chance that a pair at the threshold shares no band
 BLOCK_DOCS = 512      # documents and shingles of a group that one block holds
 BLOCK_SHINGLES = 1_000_000
-SLAB = 300_000        # shingles that are sketched together
+SLAB = 150_000        # shingles that are sketched together
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _word_hashes = WordMemory(xxhash.xxh3_64_intdigest)
@@ -156,7 +156,7 @@ def _sketch_batches(width: int):
             yield pa.RecordBatch.from_arrays(
                 [ids, text_keys, pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(rows, pa.binary())],
                 schema=schema)
-        _word_hashes.clear()  # the process may go on to other work
+        hand_back(_word_hashes)
 
     return run
 

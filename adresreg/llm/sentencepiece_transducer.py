@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adresreg.llm.tables import in_small_batches, read_table
-from adresreg.llm.words import WordMemory
+from adresreg.llm.words import WordMemory, hand_back
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
@@ -155,6 +155,7 @@ def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(counts), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
                      pa.array(texts, pa.string())], names=["doc_id", "n_tokens", "ids", "text"])
+        hand_back(transducer.words, transducer.parts, transducer.follows)
 
     return (in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
             .mapInArrow(run, "doc_id long, n_tokens long, ids array<int>, text string"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
+
 
 class WordMemory(dict):
     """Maps a word to ``compute(word)``.
@@ -27,3 +29,11 @@ class WordMemory(dict):
         if len(self) > self.limit:
             for word in list(self)[self.limit // 2:]:
                 del self[word]
+
+
+def hand_back(*memories: WordMemory) -> None:
+    """Forget all words and return unused memory, as Spark gives the process
+    other work next."""
+    for memory in memories:
+        memory.clear()
+    pa.default_memory_pool().release_unused()
