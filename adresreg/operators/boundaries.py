@@ -1,15 +1,11 @@
 """Dissolving polygons into administrative boundaries.
 
-The union of polygons that do not overlap and share their border vertices
-is found by edge cancellation: every ring is oriented (shells
-counter-clockwise, holes clockwise) and cut into directed edges; an edge
-shared by two polygons appears once in each direction and cancels in a
-grouped sum.  What remains is exactly the union's boundary.  Only that
-boundary is handed to pandas, one group (one municipality or province) at
-a time, to be chained into rings and to give each hole its shell.
-
-Limit: polygons whose shared borders do not have the same vertices on
-both sides (T-junctions) or that overlap are not merged exactly.
+Every ring is oriented (shells counter-clockwise, holes clockwise) and cut
+into directed edges.  Edges that two neighbours share run in opposite
+directions and cancel; ``overlay`` finds which parts of the others bound the
+union, also where polygons overlap or meet between vertices.  Only that
+boundary is handed to pandas, one group (one municipality or province) at a
+time, to be chained into rings and to give each hole its shell.
 """
 
 from __future__ import annotations
@@ -24,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from adresreg.functions.geometry import let
+from adresreg.operators.overlay import union_edges
 
 try:
     from pyspark import cloudpickle
@@ -42,11 +39,9 @@ def _signed_area2(ring):
     return F.aggregate(pairs, F.lit(0.0), lambda acc, e: acc + (e["a"]["x"] * e["b"]["y"] - e["b"]["x"] * e["a"]["y"]))
 
 
-def boundary_edges(df: DataFrame, groups: Sequence[str], geom: str = "geovlak") -> DataFrame:
-    """Directed boundary edges (ax, ay, bx, by) of the union of each group's
-    polygons.  Shared edges cancel.  A polygon that comes again, whatever its
-    orientation or start vertex, has the same directed edges once it is
-    oriented, and these count once."""
+def polygon_edges(df: DataFrame, groups: Sequence[str], geom: str = "geovlak") -> DataFrame:
+    """Edges (ax, ay, bx, by) of each group's polygons, with the inside on the
+    left, whatever the orientation of their rings."""
     polys = df.filter(F.col(geom).isNotNull()).select(*groups, F.explode(geom).alias("poly"))
 
     def orient(ring, k):
@@ -64,22 +59,7 @@ def boundary_edges(df: DataFrame, groups: Sequence[str], geom: str = "geovlak")
     )).alias("e"))
     edges = edges.select(*groups, F.col("e.a.x").alias("ax"), F.col("e.a.y").alias("ay"),
                          F.col("e.b.x").alias("bx"), F.col("e.b.y").alias("by"))
-    edges = edges.filter(~((F.col("ax") == F.col("bx")) & (F.col("ay") == F.col("by")))).distinct()
-    forward = F.struct("ax", "ay") < F.struct("bx", "by")
-    norm = edges.select(
-        *groups,
-        F.when(forward, F.col("ax")).otherwise(F.col("bx")).alias("lx"),
-        F.when(forward, F.col("ay")).otherwise(F.col("by")).alias("ly"),
-        F.when(forward, F.col("bx")).otherwise(F.col("ax")).alias("hx"),
-        F.when(forward, F.col("by")).otherwise(F.col("ay")).alias("hy"),
-        F.when(forward, F.lit(1)).otherwise(F.lit(-1)).alias("d"))
-    net = norm.groupBy(*groups, "lx", "ly", "hx", "hy").agg(F.sum("d").alias("net")).filter(F.col("net") != 0)
-    up = F.col("net") > 0
-    return net.select(*groups,
-                      F.when(up, F.col("lx")).otherwise(F.col("hx")).alias("ax"),
-                      F.when(up, F.col("ly")).otherwise(F.col("hy")).alias("ay"),
-                      F.when(up, F.col("hx")).otherwise(F.col("lx")).alias("bx"),
-                      F.when(up, F.col("hy")).otherwise(F.col("ly")).alias("by"))
+    return edges.filter(~((F.col("ax") == F.col("bx")) & (F.col("ay") == F.col("by"))))
 
 
 def _chain_rings(ax, ay, bx, by):
@@ -180,7 +160,7 @@ def nest(vertices: DataFrame, groups: Sequence[str]) -> DataFrame:
 def dissolve(df: DataFrame, groups: Sequence[str], geom: str = "geovlak") -> DataFrame:
     """Point-set union of each group's polygons as one multipolygon."""
     group_schema = StructType([df.schema[g] for g in groups])
-    edges = boundary_edges(df, groups, geom)
+    edges = union_edges(polygon_edges(df, groups, geom), groups)
     return nest(assemble_polygons(edges, groups, group_schema), groups)
 
 

@@ -63,6 +63,8 @@ UNIT_NOT_EXISTING = (
     "Verblijfsobject ingetrokken",
     "Verblijfsobject ten onrechte opgevoerd",
 )
+# Building statuses that mean there is no building: never built, only permitted, or demolished.
+BUILDING_NOT_STANDING = ("Niet gerealiseerd pand", "Bouwvergunning verleend", "Pand gesloopt")
 
 # Delivery ledger domains.
 FILE_TYPES = ("BAG",)
