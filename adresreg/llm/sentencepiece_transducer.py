@@ -1,16 +1,20 @@
 """SentencePiece encoding as a shortest path, and decoding.
 
-A SentencePiece model is compiled into a weighted transducer.  It writes the
-text's spaces as visible marks, then reads pieces, each a path of characters
-with one id, or a character that no piece has, as the ids of its bytes.  Its
-states remember the last piece.  In a model built by merging pairs, a row of
-pieces is the encoding exactly if merging the characters of every two
-neighbours gives these two again; such a step weighs 0, any other is infinite.
-Composed with a text, the transducer then has one path of finite weight, the
-shortest in the tropical semiring, and its output is the encoding.
+A SentencePiece model is compiled into two weighted transducers.  The first
+normalises: it rewrites the longest sequences that the model's table lists.
+The second writes spaces as visible marks, then reads pieces, each a path of
+characters with one id, or a character that no piece has, as the ids of its
+bytes.  The encoding is the output of the shortest path through the second,
+in the tropical semiring, when composed with the first one's output.
+
+In a unigram model, a step weighs its piece's negative score.  In a model built
+by merging pairs, states remember the last piece.  There a row of pieces is
+the encoding exactly if merging the characters of every two neighbours gives
+these two again; such a step weighs 0, any other is infinite.
 
 No piece crosses from a character pair that is in no piece, so a text is cut
-at such pairs, and the paths of its cuts are joined.
+at such pairs, and the paths of its cuts are joined.  Weights are added in
+double precision.
 """
 
 from __future__ import annotations
@@ -33,12 +37,64 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
+class Normaliser:
+    """Rewrites the longest sequences that ``rules`` lists, from left to right.
+    With ``trim``, spaces at both ends go and a run of spaces becomes one."""
+
+    def __init__(self, rules: dict[str, str], trim: bool):
+        self.rules, self.trim = rules, trim
+        self.longest = max(map(len, rules), default=0)
+        # Where a rule may apply: at a character with its own rule, or at two that begin a longer one.
+        single = "".join(map(re.escape, sorted(k for k in rules if len(k) == 1)))
+        first, second = ("".join(map(re.escape, sorted({k[n] for k in rules if len(k) > 1}))) for n in (0, 1))
+        places = [f"[{single}]"] * bool(single) + [f"[{first}](?=[{second}])"] * bool(first)
+        self.place = re.compile("|".join(places)) if places else None
+
+    def __call__(self, text: str) -> str:
+        out, done = [], 0
+        while self.place and (found := self.place.search(text, done)):
+            at = found.start()
+            size = next((n for n in range(min(self.longest, len(text) - at), 0, -1) if text[at:at + n] in self.rules), 0)
+            out += [text[done:at], self.rules[text[at:at + size]] if size else text[at]]
+            done = at + (size or 1)
+        text = "".join(out) + text[done:]
+        return re.sub("  +", " ", text).strip(" ").rstrip(f" {SPACE}") if self.trim else text
+
+
+def normalisation_rules(table: bytes) -> dict[str, str]:
+    """The rules of a model's compiled table: a double-array trie over UTF-8
+    bytes, after its size, whose values are places of zero-ended texts."""
+    if not table:
+        return {}
+    size = int.from_bytes(table[:4], "little")
+    units, texts = np.frombuffer(table[4:4 + size], "<u4"), table[4 + size:]
+    labels, every = units & np.uint32(0x800000FF), np.arange(1, 256)
+
+    def children(unit: int) -> int:
+        return (unit >> 10) << ((unit & 0x200) >> 6)
+
+    rules, open_nodes = {}, [(b"", children(int(units[0])))]
+    while open_nodes:
+        key, base = open_nodes.pop()
+        places = base ^ every
+        inside = places < len(units)
+        for label in every[inside][labels[places[inside]] == every[inside]].tolist():
+            unit = int(units[base ^ label])
+            below = base ^ label ^ children(unit)
+            if unit & 0x100:  # a rule ends here
+                start = int(units[below]) & 0x7FFFFFFF
+                rules[(key + bytes([label])).decode()] = texts[start:texts.index(b"\0", start)].decode()
+            open_nodes.append((key + bytes([label]), below))
+    return rules
+
+
 class Transducer:
-    """Encodes and decodes with a model's pieces, given as (piece, score), and
-    the ids of the 256 byte pieces."""
+    """Encodes and decodes with the pieces, given as (piece, score), of a model
+    that merges pairs, and the ids of the 256 byte pieces."""
 
-    def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: tuple[int, ...]):
+    def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: tuple[int, ...], normalise: Normaliser):
         self.pieces = pieces
+        self.normalise = normalise
         self.byte_ids = byte_ids
         self.starts = {p[:k] for p in pieces for k in range(1, len(p) + 1)}
         self.pairs = {p[k:k + 2] for p in pieces for k in range(len(p) - 1)}
@@ -108,10 +164,12 @@ class Transducer:
         return b"".join(self.parts[text[a:b]] for a, b in zip([0, *cuts], [*cuts, len(text)]))
 
     def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as 32-bit integers; an empty text has none."""
+        """The ids of ``text`` as 32-bit integers; a text that is empty once
+        normalised has none."""
+        text = self.normalise(text)
         if not text:
             return b""
-        if text[0] == " " or "  " in text:  # several spaces may share a piece
+        if text[0] == " " or "  " in text or SPACE in text:  # several spaces may share a piece
             words = [w[1:] for w in WORD.findall(SPACE + text.replace(" ", SPACE))]
         else:
             words = text.split(" ")
@@ -121,28 +179,60 @@ class Transducer:
         return ids
 
     def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``, without the space that encoding puts first."""
-        return b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")[1:]
+        """The normalised text of ``ids``, without the space that encoding puts first
+        or, in a model that trims, any spaces there."""
+        text = b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")
+        return text.lstrip(" ") if self.normalise.trim else text[1:]
+
+
+class ScoredTransducer(Transducer):
+    """The same for a unigram model, whose pieces weigh their negative scores."""
+
+    def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: tuple[int, ...], normalise: Normaliser):
+        super().__init__(pieces, byte_ids, normalise)
+        self.weights = {piece: -score for piece, (_, score) in pieces.items()}
+        self.unknown = max(self.weights.values()) + 10  # a character without a piece
+
+    def shortest_path(self, text: str) -> list[str]:
+        size = len(text)
+        weight, start = [0.0] + [float("inf")] * size, [0] * (size + 1)
+        for at in range(size):
+            for end in range(at + 1, size + 1):
+                piece = text[at:end]
+                step = self.weights.get(piece, self.unknown if end == at + 1 else None)
+                if step is not None and weight[at] + step < weight[end]:
+                    weight[end], start[end] = weight[at] + step, at
+                if piece not in self.starts:
+                    break
+        path, end = [], size
+        while end:
+            path.append(text[start[end]:end])
+            end = start[end]
+        return path[::-1]
 
 
 @functools.lru_cache(maxsize=2)
 def compile_model(model: bytes) -> Transducer:
-    """The transducer of a serialised SentencePiece model that merges pairs,
-    falls back to bytes and leaves characters as they are."""
+    """The transducer of a serialised SentencePiece model, of merged pairs or
+    unigrams, that falls back to bytes and puts a space before the text."""
     from sentencepiece import sentencepiece_model_pb2 as proto
 
     parsed = proto.ModelProto.FromString(model)
-    rules, kinds = parsed.normalizer_spec, proto.ModelProto.SentencePiece
-    if (parsed.trainer_spec.model_type != proto.TrainerSpec.BPE or not parsed.trainer_spec.byte_fallback
-            or rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.add_dummy_prefix):
-        raise ValueError("the model needs pair merging, byte fallback and plain normalisation")
+    trainer, rules, kinds = parsed.trainer_spec, parsed.normalizer_spec, proto.ModelProto.SentencePiece
+    kind = {proto.TrainerSpec.BPE: Transducer, proto.TrainerSpec.UNIGRAM: ScoredTransducer}.get(trainer.model_type)
     pieces = {p.piece: (k, p.score) for k, p in enumerate(parsed.pieces) if p.type == kinds.NORMAL}
-    return Transducer(pieces, tuple(k for k, p in enumerate(parsed.pieces) if p.type == kinds.BYTE))
+    if (kind is None or not trainer.byte_fallback or not rules.add_dummy_prefix or not rules.escape_whitespaces
+            or trainer.treat_whitespace_as_suffix or any(SPACE in p.lstrip(SPACE) for p in pieces)
+            or any(p.type in (kinds.USER_DEFINED, kinds.UNUSED) for p in parsed.pieces)):
+        raise ValueError("the model needs merged pairs or unigrams within words, byte fallback, a space before the text "
+                         "and no pieces with special rules")
+    return kind(pieces, tuple(k for k, p in enumerate(parsed.pieces) if p.type == kinds.BYTE),
+                Normaliser(normalisation_rules(rules.precompiled_charsmap), rules.remove_extra_whitespaces))
 
 
 def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
     """(doc_id, n_tokens, ids, text) for every document: the ids of its whole
-    text, and the text decoded from them.  A null text counts as empty."""
+    text, and the normalised text decoded from them.  A null text counts as empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = compile_model(model)
         for batch in batches:
