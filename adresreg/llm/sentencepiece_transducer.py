@@ -179,10 +179,9 @@ class Transducer:
         return ids
 
     def decode(self, ids: list[int]) -> str:
-        """The normalised text of ``ids``, without the space that encoding puts first
-        or, in a model that trims, any spaces there."""
-        text = b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")
-        return text.lstrip(" ") if self.normalise.trim else text[1:]
+        """The normalised text of ``ids``, without the space that encoding puts first.
+        Marks that were in the text come back as spaces."""
+        return b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
 class ScoredTransducer(Transducer):

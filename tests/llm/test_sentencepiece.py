@@ -45,7 +45,9 @@ def test_ids_are_those_of_the_library(kind, trim, table):
     for text in texts:
         ids = memoryview(own.encode(text)).cast("i").tolist()
         assert ids == library.encode(text), text
-        if trim:
+        normal = own.normalise(text).replace("▁", " ")
+        assert own.decode(ids) == normal, text
+        if not normal.startswith(" "):  # the library drops some of the spaces there
             assert own.decode(ids) == library.decode(ids), text
 
 
