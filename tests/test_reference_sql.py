@@ -7,7 +7,7 @@ import pytest
 from adresreg.plans.reference_sql import reference_sql
 from tests.support import assert_same, data_dir, duckdb_rows
 
-MODULES = ["addresses", "cleaning", "gazetteer", "ledger", "lookups", "municipalities", "profiles"]
+MODULES = ["addresses", "cleaning", "gazetteer", "ledger", "lookups", "municipalities", "profiles", "streets"]
 
 
 def query_function(name):
