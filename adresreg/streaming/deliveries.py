@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adresreg.operators.gid_sets import rows_not_in
 from adresreg.plans.cleaning import last_replayed, replay_all, stats_view
 from adresreg.sources.store import Store
 from adresreg.sources.tables import SCHEMAS
@@ -30,7 +31,11 @@ def land_stream(spark: SparkSession, name: str, source: str, store: Store, check
         # Landing only gids not landed yet makes a re-run batch (after a
         # restart) or a replayed file add nothing.
         landed = store.read_log(f"landing_{name}", schema)
-        fresh = batch.dropDuplicates(["gid"]).join(landed.select("gid"), "gid", "left_anti")
+        # Whole rows are only moved when a gid did come twice.
+        gids = batch.select("gid").union(landed.select("gid"))
+        fresh = batch
+        if not gids.groupBy("gid").count().filter("count > 1").isEmpty():
+            fresh = batch.dropDuplicates(["gid"]).join(landed.select("gid"), "gid", "left_anti")
         store.append_log(f"landing_{name}", fresh, partition_by=["file_id"])
 
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
@@ -55,7 +60,8 @@ def process_ready(store: Store) -> DataFrame:
         landed = store.read_log(f"landing_{name}", SCHEMAS[name])
         new = landed.filter((F.col("file_id") > done) & (F.col("file_id") <= until))
         current = store.table_before(name, tag)
-        new = new.join(current.select("gid"), "gid", "left_anti")
+        if not current.isEmpty():
+            new = rows_not_in(new, store.keep_gids(name, current.select("gid")))
         if new.limit(1).count():
             store.append(name, new, note=f"appended {until}", before=tag)
     replay_all(store, after=done, until=until)
