@@ -8,7 +8,7 @@ once, not once per object kind.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adresreg.functions.text import address_label, positional_tokens
@@ -104,10 +104,9 @@ def secondary_addresses(links: DataFrame, objects: DataFrame, numbers: DataFrame
                       "typeadresseerbaarobject")
 
 
-def address_rows(register, as_of) -> DataFrame:
-    """The unnumbered rows of the address list at ``as_of``: main and
-    type-checked secondary addresses, resolved with the own-town override,
-    cut to the published widths, with search label and tokens."""
+def address_places(register, as_of) -> DataFrame:
+    """Main and type-checked secondary addresses at ``as_of``, resolved with
+    the own-town override; names in full, not yet in the list's form."""
     numbers = current_house_numbers(register("nummeraanduiding"), as_of)
     objects = current_objects(register("verblijfsobject"), register("ligplaats"), register("standplaats"), as_of)
     links = register("adresseerbaarobjectnevenadres").filter(_current(as_of))
@@ -124,18 +123,35 @@ def address_rows(register, as_of) -> DataFrame:
     numbered = resolved.select("number_gid", "openbareruimtenaam", "huisnummer", "huisletter",
                                "huisnummertoevoeging", "postcode", "woonplaatsnaam", "gemeentenaam",
                                "provincienaam")
-    rows = addr.join(numbered, "number_gid")
+    return addr.join(numbered, "number_gid").drop("number_gid")
+
+
+ADDRESS_WIDTHS = {"openbareruimtenaam": WIDTHS["name"], "huisletter": WIDTHS["letter"],
+                  "huisnummertoevoeging": WIDTHS["suffix"], "postcode": WIDTHS["postcode"],
+                  "woonplaatsnaam": WIDTHS["name"], "gemeentenaam": WIDTHS["name"], "provincienaam": WIDTHS["province"]}
+ADDRESS_ORDER = ("openbareruimtenaam", "huisnummer", "huisletter", "huisnummertoevoeging", "postcode",
+                 "woonplaatsnaam", "gemeentenaam", "adresseerbaarobject", "nummeraanduiding", "nevenadres",
+                 "x", "y", "z")
+
+
+def _published(column: str) -> Column:
+    return cut(column, ADDRESS_WIDTHS[column]) if column in ADDRESS_WIDTHS else F.col(column)
+
+
+def address_order() -> list[Column]:
+    """``ADDRESS_ORDER`` for rows of ``address_places``."""
+    return [_published(c) for c in ADDRESS_ORDER]
+
+
+def labelled(places: DataFrame) -> DataFrame:
+    """Rows of ``address_places`` as the address list has them: cut to the
+    published widths, with search label and tokens.  Columns in front stay."""
     label = address_label(F.col("openbareruimtenaam"), F.col("huisnummer"), F.col("huisletter"),
                           F.col("huisnummertoevoeging"), F.col("woonplaatsnaam"))
-    return rows.select(
-        cut("openbareruimtenaam", WIDTHS["name"]).alias("openbareruimtenaam"),
-        "huisnummer",
-        cut("huisletter", WIDTHS["letter"]).alias("huisletter"),
-        cut("huisnummertoevoeging", WIDTHS["suffix"]).alias("huisnummertoevoeging"),
-        cut("postcode", WIDTHS["postcode"]).alias("postcode"),
-        cut("woonplaatsnaam", WIDTHS["name"]).alias("woonplaatsnaam"),
-        cut("gemeentenaam", WIDTHS["name"]).alias("gemeentenaam"),
-        cut("provincienaam", WIDTHS["province"]).alias("provincienaam"),
+    return places.select(
+        *[c for c in ("refresh_no", "gid") if c in places.columns],
+        *[_published(c).alias(c) for c in ("openbareruimtenaam", "huisnummer", "huisletter", "huisnummertoevoeging",
+                                           "postcode", "woonplaatsnaam", "gemeentenaam", "provincienaam")],
         F.col("object_type").alias("typeadresseerbaarobject"),
         "adresseerbaarobject", "nummeraanduiding", "nevenadres", "x", "y", "z",
         label.alias("label"),
@@ -143,9 +159,9 @@ def address_rows(register, as_of) -> DataFrame:
     )
 
 
-ADDRESS_ORDER = ("openbareruimtenaam", "huisnummer", "huisletter", "huisnummertoevoeging", "postcode",
-                 "woonplaatsnaam", "gemeentenaam", "adresseerbaarobject", "nummeraanduiding", "nevenadres",
-                 "x", "y", "z")
+def address_rows(register, as_of) -> DataFrame:
+    """The unnumbered rows of the address list at ``as_of``."""
+    return labelled(address_places(register, as_of))
 
 
 def geocode_rows(register, as_of) -> DataFrame:

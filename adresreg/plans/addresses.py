@@ -107,7 +107,7 @@ def address_list(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, refres
                  store: Store | str | None = None) -> DataFrame:
     """The published address list, numbered and stamped, as a new snapshot."""
     st = open_store(spark, data_dir, store, "adres")
-    return publish_numbered(st, "adres", A.address_rows(st.table, as_of), A.ADDRESS_ORDER, refresh_no)
+    return publish_numbered(st, "adres", A.address_places(st.table, as_of), A.address_order(), refresh_no, A.labelled)
 
 
 def geocode_addresses(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, refresh_no: int = 4,

@@ -47,7 +47,7 @@ def _builders(st: Store, as_of):
         return publish_numbered(st, "provincie", rows, ["provinciecode", "provincienaam"], r)
 
     def adres(r):
-        return publish_numbered(st, "adres", A.address_rows(st.table, as_of), A.ADDRESS_ORDER, r)
+        return publish_numbered(st, "adres", A.address_places(st.table, as_of), A.address_order(), r, A.labelled)
 
     def geo_adres(r):
         return publish_numbered(st, "geo_adres", A.geocode_rows(st.table, as_of), A.GEOCODE_ORDER, r)

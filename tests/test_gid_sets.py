@@ -3,8 +3,11 @@
 from pyspark.sql import functions as F
 
 from adresreg.operators.gid_sets import gid_set, key_number, rows_in, rows_not_in, rows_with_keys
+from adresreg.plans.addresses import address_list
+from adresreg.plans.common import open_store
 from adresreg.session import new_run_dir
 from adresreg.sources.store import Store
+from tests.support import data_dir
 
 
 def gids(rows):
@@ -39,3 +42,10 @@ def test_a_cleaned_table_is_read_without_moving_its_rows(spark):
         assert table.count() == 350_000
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_search_tokens_are_added_after_sorting(spark):
+    store = open_store(spark, data_dir("sf0.001"), None, "adres")
+    listed = address_list(spark, store.base.folder, store=store)
+    assert {"label", "tokens"} <= set(listed.columns)
+    assert not {"label", "tokens"} & set(store.table("_ordered_adres").columns)
