@@ -16,6 +16,8 @@ from adresreg.sources.store import Store
 from adresreg.sources.tables import TableFolder
 from adresreg.spec import DEFAULT_AS_OF, REGISTER_TABLES
 
+ROWS_PER_TASK = 250_000  # of the largest table, where whole tables are joined by id
+
 
 def _reg(spark, data_dir):
     return TableFolder(spark, data_dir)
@@ -221,6 +223,9 @@ def addresses_changed_between(spark: SparkSession, data_dir: str, t1="2025-01-01
 def orphan_references(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Current records whose references resolve to nothing current."""
     r = _reg(spark, data_dir)
+    # Ids shrink so much when they are moved that adaptive execution would give
+    # one task many millions of them to sort.
+    tasks = 1 + max(r(n).count() for n in ("nummeraanduiding", "verblijfsobject")) // ROWS_PER_TASK
     objects, numbers, links = _objects_numbers(r, as_of)
     streets = CUR.current_streets(r("openbareruimte"), as_of)
     towns_all = CUR.current_towns(r("woonplaats"), as_of)
@@ -228,9 +233,12 @@ def orphan_references(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
     tlinks = CUR.current_links(r("gemeente_woonplaats"), as_of)
     munis = r("gemeente_provincie")
 
-    def missing(rows, ref_col, targets, target_col, check, table, ident="identificatie"):
-        keys = targets.select(F.col(target_col).alias("_ref")).distinct()
-        bad = rows.filter(F.col(ref_col).isNotNull()).join(keys, F.col(ref_col) == F.col("_ref"), "left_anti")
+    def missing(rows, ref_col, targets, target_col, check, table, ident="identificatie", large=False):
+        rows, keys = rows.filter(F.col(ref_col).isNotNull()), targets.select(F.col(target_col).alias("_ref"))
+        if large:
+            rows = rows.select("gid", *{ident, ref_col}).repartition(tasks, ref_col)
+            keys = keys.repartition(tasks, "_ref")
+        bad = rows.join(keys, F.col(ref_col) == F.col("_ref"), "left_anti")
         return bad.select(F.lit(check).alias("check"), F.lit(table).alias("table_name"), "gid",
                           F.col(ident).cast("decimal(16,0)").alias("identificatie"),
                           F.col(ref_col).cast("decimal(16,0)").alias("reference"))
@@ -239,9 +247,9 @@ def orphan_references(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
     parts = []
     for tag, table in (("VBO", "verblijfsobject"), ("LIG", "ligplaats"), ("STA", "standplaats")):
         parts.append(missing(obj_rows.filter(F.col("object_type") == tag), "hoofdadres", numbers, "identificatie",
-                             "object_main", table))
+                             "object_main", table, large=True))
     parts.append(missing(numbers, "gerelateerdeopenbareruimte", streets, "identificatie", "number_street",
-                         "nummeraanduiding"))
+                         "nummeraanduiding", large=True))
     parts.append(missing(streets, "gerelateerdewoonplaats", towns, "identificatie", "street_town",
                          "openbareruimte"))
     parts.append(missing(towns.withColumn("_self", F.col("identificatie")), "_self", tlinks, "woonplaatscode",
@@ -251,7 +259,7 @@ def orphan_references(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
     parts.append(missing(numbers, "gerelateerdewoonplaats", towns_all, "identificatie", "own_town",
                          "nummeraanduiding"))
     parts.append(missing(links, "identificatie", objects, "identificatie", "link_object",
-                         "adresseerbaarobjectnevenadres"))
+                         "adresseerbaarobjectnevenadres", large=True))
     parts.append(missing(links, "nevenadres", numbers, "identificatie", "link_number",
-                         "adresseerbaarobjectnevenadres"))
+                         "adresseerbaarobjectnevenadres", large=True))
     return union_all(parts)
