@@ -5,22 +5,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adresreg.operators.cleaning import key_not_null
+from adresreg.operators.gid_sets import rows_in, rows_not_in, rows_with_keys
 from adresreg.sources.store import Store
 from adresreg.sources.tables import SCHEMAS
 from adresreg.spec import KEY
 
+
 def merge_latest(stored: DataFrame, batch: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
-    """Stored rows merged with a batch: rows are unique by gid, every key
-    keeps its largest gid, rows with a NULL key part all stay."""
-    rows = stored.unionByName(batch).dropDuplicates(["gid"])
-    keyed = rows.filter(key_not_null(key))
-    latest = keyed.groupBy(*key).agg(F.max("gid").alias("_latest"))
-    kept = keyed.join(latest, list(key)).filter(F.col("gid") == F.col("_latest")).select(*stored.columns)
-    return kept.unionByName(rows.filter(~key_not_null(key)))
+    """(gid, arrived) of the rows that decide a merge: the batch's rows that win
+    their key or have a NULL key part, and the stored rows that lose to a batch's
+    key.  Both inputs have a gid and the key; the largest gid wins."""
+    rows = (stored.select("gid", *key, F.lit(False).alias("arrived"))
+            .union(batch.select("gid", *key, F.lit(True).alias("arrived"))))
+    same_key = Window.partitionBy(*key)
+    ranked = (rows.filter(key_not_null(key))
+              .select("gid", "arrived", (F.col("gid") == F.max("gid").over(same_key)).alias("latest"),
+                      F.max("arrived").over(same_key).alias("touched")))
+    return (ranked.filter(F.col("touched") & (F.col("arrived") == F.col("latest"))).select("gid", "arrived")
+            .union(rows.filter(F.col("arrived") & ~key_not_null(key)).select("gid", "arrived")))
 
 
 def upsert_stream(spark: SparkSession, source: str, name: str, store: Store, checkpoint: str,
@@ -38,11 +44,16 @@ def upsert_stream(spark: SparkSession, source: str, name: str, store: Store, che
         # Merging is idempotent, so a batch re-run after a restart changes nothing.
         if not store.has(name):
             store.publish(name, spark.createDataFrame([], schema))
-        stored, rows = store.table(name).select("gid", *key), batch.dropDuplicates(["gid"])
-        touched = stored.join(rows.select(*key).distinct(), list(key), "left_semi")
-        kept = merge_latest(touched, rows.select("gid", *key), key).select("gid")
-        store.append(name, rows.join(kept, "gid", "left_semi").join(stored, "gid", "left_anti"), f"batch {batch_id}")
-        store.remove(name, touched.join(kept, "gid", "left_anti"), f"batch {batch_id}")
+        # Whole rows are only moved when a gid did come twice.
+        rows = batch
+        if not batch.groupBy("gid").count().filter("count > 1").isEmpty():
+            rows = batch.dropDuplicates(["gid"])
+        stored = store.table(name).select("gid", *key)
+        rivals = rows_with_keys(stored, store.keep_keys(name, rows.select(*key)), key)
+        decided = store.keep(f"{name}_decided", merge_latest(rivals, rows, key))
+        fresh = rows_not_in(decided.filter("arrived").select("gid"), store.keep_gids(name, stored.select("gid")))
+        store.append(name, rows_in(rows, store.keep_gids(name, fresh)), f"batch {batch_id}")
+        store.remove(name, decided.filter("not arrived").select("gid"), f"batch {batch_id}")
 
     query = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
              .writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
