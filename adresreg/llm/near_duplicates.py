@@ -26,8 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adresreg.llm.components import connected_components
-from adresreg.llm.tables import in_small_batches, read_table, store_table
+from adresreg.llm.tables import in_small_batches, passing_tables, read_table, store_table
 from adresreg.llm.words import WordMemory, hand_back
+from adresreg.operators.gid_sets import gid_set, key_number, rows_with_keys, rows_without_keys
 
 REGISTERS = 256
 BASE = 1.001          # ratio of neighbouring register values
@@ -247,6 +248,11 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, width: int, percent:
     return links.union(compare(pairs, "other"))
 
 
+def _id_set(ids: DataFrame, name: str) -> DataFrame:
+    """The ids as a set of at most 8 MB, so that wide rows are looked up where they are read."""
+    return F.broadcast(store_table(gid_set(ids.select(key_number([name]).alias("gid"))), "ids"))
+
+
 def _text_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["text"].cast("string"))
 
@@ -274,12 +280,13 @@ def _decisions(docs: DataFrame, width: int, percent: int) -> DataFrame:
     stars = banded.join(hubs, "band").groupBy("doc_id").agg(F.min("hub").alias("b"), F.collect_set("hub").alias("hubs"))
     candidates = stars.select(F.explode(F.array_append("hubs", F.col("doc_id"))).alias("a"), "b").filter("a != b")
     groups = connected_components(candidates)
-    members = store_table(groups.join(classes, groups.node == classes.doc_id).select(
+    grouped = _id_set(groups, "node")
+    members = store_table(groups.join(rows_with_keys(classes, grouped, ["doc_id"]), F.col("node") == F.col("doc_id")).select(
         "doc_id", "text_key", "component", "n_shingles", "registers"), "members")
-    # The texts move once, by a plan that stays the same however many candidates
-    # there are; every comparison then reads the candidates' own.
+    # The candidates' texts move once, by a plan that stays the same however many
+    # there are; every comparison then reads these.
     texts = store_table(
-        rows.hint("merge").join(members.select("doc_id", "text_key").distinct(), ["doc_id", "text_key"])
+        rows_with_keys(rows, grouped, ["doc_id"]).hint("merge").join(members.select("doc_id", "text_key").distinct(), ["doc_id", "text_key"])
         .groupBy("doc_id", "text_key").agg(F.first("text").alias("text")), "candidate-texts")
     linked = connected_components(_confirmed_links(members, texts, width, percent))
 
@@ -309,20 +316,23 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """``docs`` with one document of every group, the one with the smallest
     doc_id.  Rows that share a doc_id but not the text are decided one by one;
     of rows equal in both, one stays."""
-    decided = (_decisions(docs, width, percent).filter("doc_id is not null").groupBy("doc_id", "text_key")
-               .agg(F.first("kept").alias("kept"), F.count("*").alias("n")))
-    special = store_table(decided.filter("not kept or n > 1").select(
-        F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "kept"), "dropped")
-
-    def same(rows: DataFrame) -> Column:
-        return (docs["doc_id"] == rows["id"]) & (_text_key(docs) == rows["key"])
-
-    single = docs.join(special, same(special), "left_anti")
-    repeated = special.filter("kept")
-    if repeated.isEmpty():
+    with passing_tables(docs.sparkSession):
+        decided = (_decisions(docs, width, percent).filter("doc_id is not null").groupBy("doc_id", "text_key")
+                   .agg(F.first("kept").alias("kept"), F.count("*").alias("n")))
+        special = store_table(decided.filter("not kept or n > 1").select(
+            F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "kept"), "dropped", lasting=True)
+    ids = _id_set(special, "id")
+    doc_id = [F.col("doc_id").cast("long")]
+    others, named = rows_without_keys(docs, ids, doc_id), rows_with_keys(docs, ids, doc_id)
+
+    # An outer join: the optimizer would let an anti-join look up all documents before the set does.
+    found = named.join(special, (named["doc_id"] == special["id"]) & (_text_key(named) == special["key"]), "left")
+    columns = [named[name] for name in docs.columns]
+    single = others.union(found.filter(special["id"].isNull()).select(*columns))
+    if special.filter("kept").isEmpty():
         return single
-    copies = docs.join(repeated, same(repeated), "left_semi").select(F.struct("*").alias("row"), "doc_id", _text_key(docs).alias("key"))
-    return single.union(copies.dropDuplicates(["doc_id", "key"]).select("row.*"))
+    copies = found.filter(special["kept"]).select(F.struct(*columns).alias("row"), special["id"], special["key"])
+    return single.union(copies.dropDuplicates(["id", "key"]).select("row.*"))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -214,14 +214,15 @@ def mixed_documents(docs: DataFrame, block_words: int = BLOCK) -> DataFrame:
 
     @F.udf("string")
     def cut(text, runs):
-        return cut_words(text, [(r["first"], r["words"]) for r in runs])
+        return None if text is None else cut_words(text, [(r["first"], r["words"]) for r in runs])
 
-    mixed = store_table(numbered.join(copies, "_row"), "copies")
+    # Texts taken whole are not handed to Python, and the mix is not stored a second time.
     whole = F.col("_words") == F.col("_size")
-    parts = mixed.filter(~whole).withColumn("text", cut("text", "_runs"))
+    mixed = numbered.join(copies, "_row").withColumn("_part", cut(F.when(~whole, F.col("text")), F.when(~whole, F.col("_runs"))))
+    new = {"text": F.when(whole, F.col("text")).otherwise(F.col("_part"))}
     if "n_chars" in docs.columns:
-        parts = parts.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.filter(whole).select(*docs.columns).unionByName(parts.select(*docs.columns))
+        new["n_chars"] = F.when(whole, F.col("n_chars")).otherwise(F.length("_part").cast(docs.schema["n_chars"].dataType))
+    return mixed.select(*(new.get(name, F.col(f"`{name}`")).alias(name) for name in docs.columns))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
